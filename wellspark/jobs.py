@@ -17,7 +17,10 @@ from wellspark.operators import aggregates, columns, joins
 from wellspark.operators.sequence import ordered_scan
 from wellspark.plans import net_volumes, performance, recovery, reports
 from wellspark.plans.options import Options
-from wellspark.sources.tables import load_tables, read_table
+from wellspark.sources.snapshot import snapshot_tables
+from wellspark.sources.storage import new_run_dir
+from wellspark.sources.tables import column_report, load_tables, name_report, read_table
+from wellspark.streaming import refresh, rollups
 
 
 def _tables(spark: SparkSession, source: str, *names: str):
@@ -373,3 +376,69 @@ def multi_sample_months(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_daily_rows(spark: SparkSession, source: str) -> DataFrame:
     """Well-days reported more than once."""
     return reports.duplicate_daily_rows(read_table(spark, source, "daily"))
+
+
+# Catalog, snapshots, streams and refreshes ------------------------------------------------------
+
+
+def load_tables_job(spark: SparkSession, source: str) -> DataFrame:
+    """Schema and size of every production input, with cleaned column names."""
+    return column_report(spark, source)
+
+
+def normalize_columns_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stored and cleaned column names of every production input."""
+    return name_report(spark, source)
+
+
+def snapshot_tables_job(spark: SparkSession, source: str, target: str | None = None,
+                        replace: bool = False, best_effort: bool = False) -> DataFrame:
+    """Save all inputs and both net-volume results; returns the manifest.
+
+    Without ``target`` the snapshot goes to a new folder under the session's
+    shared work folder.
+    """
+    tables = dict(load_tables(spark, source))
+    tables["daily_net_volumes"] = net_volumes.daily_net_volumes(tables)
+    tables["monthly_net_volumes"] = net_volumes.monthly_net_volumes(tables)
+    target = target or new_run_dir(spark, "snapshots")
+    return snapshot_tables(spark, tables, target, replace=replace, best_effort=best_effort)
+
+
+def _stream_input(source: str, name: str) -> str:
+    # A glob, so that a table stored as one file or as a folder of files both stream.
+    return f"{source.rstrip('/')}/{name}.parquet*"
+
+
+def monthly_volumes_stream(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    """Monthly volumes kept current from the daily table read as a stream.
+
+    ``state`` holds the output table and the stream checkpoint; running again
+    with the same ``state`` resumes where the last run stopped. Returns the
+    current table after all available rows are processed.
+    """
+    state = state or new_run_dir(spark, "monthly-volumes-stream")
+    schema = read_table(spark, source, "daily").schema
+    query = rollups.start_monthly_volumes_stream(
+        spark, _stream_input(source, "daily"), schema, f"{state}/table", f"{state}/checkpoint"
+    )
+    query.awaitTermination()
+    return rollups.monthly_volumes_table(spark, f"{state}/table")
+
+
+def gas_quality_stream(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    """Monthly gas analysis kept current from the gas samples read as a stream."""
+    state = state or new_run_dir(spark, "gas-quality-stream")
+    schema = read_table(spark, source, "gas").schema
+    query = rollups.start_gas_quality_stream(
+        spark, _stream_input(source, "gas"), schema, f"{state}/table", f"{state}/checkpoint"
+    )
+    query.awaitTermination()
+    return rollups.gas_quality_table(spark, f"{state}/table")
+
+
+def well_performance_refresh(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Bring a stored well performance table up to date, replacing changed wells."""
+    t = _tables(spark, source, "prop", "mon_prod")
+    table = table or new_run_dir(spark, "well-performance")
+    return refresh.refresh_well_performance(spark, t["prop"], t["mon_prod"], table)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The production inputs, by the names the jobs use.
 INPUT_TABLES = ("prop", "daily", "mon_prod", "interest", "gas", "cond", "plant_rf", "fcube")
@@ -116,3 +117,48 @@ class Catalog(dict):
 def load_tables(spark: SparkSession, source: str, names: Iterable[str] = INPUT_TABLES) -> Catalog:
     """Load the named inputs from ``source`` into a fresh :class:`Catalog`."""
     return Catalog().load(spark, source, names)
+
+
+def column_report(spark: SparkSession, source: str, names: Iterable[str] = INPUT_TABLES) -> DataFrame:
+    """One row per column of each named input: its position, cleaned and stored name, type and the table's rows.
+
+    Fails, naming the table, when a table is missing or two cleaned names
+    collide. Row counts are computed by Spark as part of the same query.
+    """
+    parts = []
+    for name in names:
+        try:
+            raw = spark.read.parquet(table_path(source, name))
+        except AnalysisException as exc:
+            raise FileNotFoundError(f"input table {name!r} not found under {source}") from exc
+        clean = cleaned_names(name, raw.columns)
+        entries = [
+            F.struct(
+                F.lit(i + 1).cast("long").alias("ordinal"),
+                F.lit(c).alias("column_name"),
+                F.lit(field.name).alias("source_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+            )
+            for i, (c, field) in enumerate(zip(clean, raw.schema.fields))
+        ]
+        per_table = raw.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name.lower()).alias("table_name"), F.explode(F.array(*entries)).alias("c"), "row_count"
+        )
+        parts.append(per_table.select("table_name", "c.*", "row_count"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def name_report(spark: SparkSession, source: str, names: Iterable[str] = INPUT_TABLES) -> DataFrame:
+    """One row per column of each named input: position, stored name and cleaned name."""
+    rows = []
+    for name in names:
+        try:
+            stored = spark.read.parquet(table_path(source, name)).columns
+        except AnalysisException as exc:
+            raise FileNotFoundError(f"input table {name!r} not found under {source}") from exc
+        for i, (src, clean) in enumerate(zip(stored, cleaned_names(name, stored))):
+            rows.append((name.lower(), i + 1, src, clean))
+    return spark.createDataFrame(rows, "table_name string, ordinal bigint, source_name string, clean_name string")
