@@ -41,10 +41,8 @@ _TOTALS = {"CUMGAS_MCF": "Vol_Gas_Prod_Mcf", "CUMOIL_BBL": "Vol_Oil_Prod_Bbl"}
 
 
 def _milestone_spec():
-    spec = {}
-    for n in MILESTONES:
-        spec[f"CUMGAS_{n}MMCF"] = ("CUMGAS_MCF", n)
-        spec[f"CUMOIL_{n}MBO"] = ("CUMOIL_BBL", n)
+    spec = {f"CUMGAS_{n}MMCF": ("CUMGAS_MCF", n) for n in MILESTONES}
+    spec.update({f"CUMOIL_{n}MBO": ("CUMOIL_BBL", n) for n in MILESTONES})
     return spec
 
 
