@@ -16,7 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.plans.performance import MONTHLY_COLUMNS, PERFORMANCE_WELL_COLUMNS, well_performance
+from wellspark.plans.performance import (
+    MONTHLY_COLUMNS,
+    PERFORMANCE_COLUMNS,
+    PERFORMANCE_WELL_COLUMNS,
+    well_performance,
+)
 from wellspark.sources.storage import begin_version, commit, latest_commit, part_path
 
 DATA = "data"
@@ -66,7 +71,7 @@ def refresh_well_performance(spark: SparkSession, prop: DataFrame, mon_prod: Dat
     if last is not None:
         kept = spark.read.parquet(part_path(table, DATA, last[1])).join(changed, "PROPNUM", "left_anti")
         fresh = kept.unionByName(fresh)
-    fresh.write.parquet(part_path(table, DATA, tag))
+    fresh.select(*PERFORMANCE_COLUMNS).write.parquet(part_path(table, DATA, tag))
     current.write.parquet(part_path(table, FINGERPRINTS, tag))
     commit(spark, table, version, tag)
     changed.unpersist()
