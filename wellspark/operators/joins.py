@@ -128,15 +128,17 @@ def join_condensate(df: DataFrame, cond: DataFrame, mode: str = "each", match_nu
 def join_recovery(df: DataFrame, plant_rf: DataFrame) -> DataFrame:
     """Put the mean recovery factor of each component on every row.
 
-    The means form exactly one row, so each is attached as a scalar subquery
-    (computed once, with the subqueries merged into one scan) rather than by
-    a join. Fails if the two inputs share a column name.
+    The means form exactly one row, so they are attached as one scalar
+    subquery, computed once before the main query runs, rather than by a
+    join. Fails if the two inputs share a column name.
     """
     means = mean_recovery(plant_rf)
     shared = sorted(set(df.columns) & set(means.columns))
     if shared:
         raise ValueError(f"recovery factors share column names with the data: {shared}")
-    return df.withColumns({c: means.select(c).scalar() for c in means.columns})
+    row = means.select(F.struct(*means.columns).alias("means")).scalar()
+    attached = df.withColumn("__recovery", row)
+    return attached.withColumns({c: F.col("__recovery")[c] for c in means.columns}).drop("__recovery")
 
 
 def plan_rows(fcube: DataFrame) -> DataFrame:
