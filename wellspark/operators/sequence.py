@@ -16,8 +16,12 @@ ordered segments that land in different tasks:
 4. Joining that table back on (key, segment) and combining the local and the
    carried values gives the exact per-key answer.
 
-The summary table has at most one row per key plus one per partition, so it
-stays small whatever the skew. The big side is shuffled twice in all, both
+The segmented rows are written once to the session's shared work folder and
+read back, so the summary and the final rows see the very same segments (two
+independent range exchanges could sample different bounds), the input is
+computed once, and lineage is cut. The summary table has at most one row per
+key plus one per partition, so it stays small whatever the skew; it is
+broadcast after a size check. The big side is shuffled twice in all, both
 times into balanced partitions.
 """
 
@@ -29,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from wellspark.sources.storage import new_run_dir
+
 _SEG = "__seg"
 _KV = "__key"
 _KN = "__key_null"
@@ -38,6 +44,22 @@ _OFF = "__offset"
 
 ColumnLike = Column | str
 
+#: Largest segment summary broadcast to every task; beyond it the summary is
+#: joined by a shuffle on (key, segment), which stays balanced.
+SUMMARY_BROADCAST_ROWS = 2_000_000
+
+
+def _store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work folder and read it back."""
+    path = new_run_dir(df.sparkSession, "ordered-scan")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _small_side(carry: DataFrame) -> DataFrame:
+    """Broadcast the segment summary when its checked size allows."""
+    return F.broadcast(carry) if carry.count() <= SUMMARY_BROADCAST_ROWS else carry
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -117,38 +139,39 @@ def ordered_scan(
     for out, src in totals.items():
         local_exprs[f"__sum_{out}"] = F.sum(src).over(running)
         local_exprs[f"__known_{out}"] = F.count(src).over(running)
-    local = ranged.withColumns(local_exprs)
-
-    # One row per (key, segment), aggregated straight from the ranged rows so
-    # the windows above run once. Positions compare as (is null, value) pairs
-    # so that nulls sort last, as in the windows.
-    position = F.struct(*[f for o in order_cols for f in (o.isNull(), o)])
-    seg_aggs = [F.count(F.lit(1)).alias(_ROWS)]
+    # Whole-segment values come from the same sorted pass, with a full frame.
+    whole = Window.partitionBy(*part).orderBy(*forward).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    local_exprs[_ROWS] = F.count(F.lit(1)).over(whole)
     for c in downs:
-        seg_aggs.append(F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__seg_last_{c}"))
+        local_exprs[f"__seg_last_{c}"] = F.last(c, ignorenulls=True).over(whole)
     for c in ups:
-        seg_aggs.append(F.min_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__seg_first_{c}"))
+        local_exprs[f"__seg_first_{c}"] = F.first(c, ignorenulls=True).over(whole)
     for out, src in totals.items():
-        seg_aggs.append(F.sum(src).alias(f"__seg_sum_{out}"))
-        seg_aggs.append(F.count(src).alias(f"__seg_known_{out}"))
-    segments = ranged.groupBy(*part).agg(*seg_aggs)
+        local_exprs[f"__seg_sum_{out}"] = F.sum(src).over(whole)
+        local_exprs[f"__seg_known_{out}"] = F.count(src).over(whole)
+    local = ranged.withColumns(local_exprs)
 
     horizon = max((n for _, n in at_index.values()), default=0)
+    prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
     if horizon:
         # Running totals at the first rows of each segment, for the milestones.
-        prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
-        head = local.where(F.col(_N) <= horizon)
-        prefix_aggs = []
+        prefix_exprs = {}
         for out in prefixed:
-            prefix_aggs.append(
-                F.array(*[F.max(F.when(F.col(_N) == j, F.col(f"__sum_{out}"))) for j in range(1, horizon + 1)])
-                .alias(f"__seg_prefix_sum_{out}")
-            )
-            prefix_aggs.append(
-                F.array(*[F.max(F.when(F.col(_N) == j, F.col(f"__known_{out}"))) for j in range(1, horizon + 1)])
-                .alias(f"__seg_prefix_known_{out}")
-            )
-        segments = segments.join(head.groupBy(*part).agg(*prefix_aggs), on=part, how="left")
+            for kind in ("sum", "known"):
+                prefix_exprs[f"__seg_prefix_{kind}_{out}"] = F.array(
+                    *[F.max(F.when(F.col(_N) == j, F.col(f"__{kind}_{out}"))).over(whole) for j in range(1, horizon + 1)]
+                )
+        local = local.withColumns(prefix_exprs)
+
+    # Store the segmented rows once. Both the segment summary and the final
+    # rows read this table, so the segments cannot differ between the two,
+    # the input is computed once, and a lost executor cannot change them.
+    stored = _store(local)
+    seg_columns = [c for c in stored.columns if c.startswith("__seg_")]
+    segments = stored.where(F.col(_N) == 1).select(*part, _ROWS, *seg_columns)
+    local = stored.drop(*seg_columns)
 
     by_key = Window.partitionBy(_KV, _KN)
     before = by_key.orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
@@ -177,7 +200,7 @@ def ordered_scan(
         carry = carry.withColumns(milestone_exprs)
 
     carry = carry.drop(*[c for c in carry.columns if c.startswith("__seg_")], _ROWS)
-    joined = local.join(carry, on=part, how="inner")
+    joined = local.drop(_ROWS).join(_small_side(carry), on=part, how="inner")
 
     out_exprs: dict[str, Column] = {}
     if index:
