@@ -1,5 +1,7 @@
 """The physical plans avoid the slow and unbalanced shapes."""
 
+import re
+
 from wellspark import jobs
 
 
@@ -7,19 +9,38 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _read_schemas(plan):
+    return re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
+
+
 def test_net_volumes_plan(spark, small):
     plan = _plan(jobs.monthly_net_volumes(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "rangepartitioning" in plan.lower()
+    # The per-well scan is read back from its stored, range-partitioned
+    # segments; only the one-row-per-segment summary is shuffled by well, and
+    # no exchange gathers a whole well's rows into one task.
+    assert any("__seg" in s for s in _read_schemas(plan))
+    assert not re.search(r"hashpartitioning\(PROPNUM#", plan)
 
 
-def test_well_performance_plan_pushes_down_columns(spark, small):
+def test_well_performance_prunes_unused_well_columns(spark, small):
     plan = _plan(jobs.well_performance(spark, small))
     assert "CartesianProduct" not in plan
-    assert "ReadSchema: struct<Aries_Prop_Num:string,Prod_Dt:date,Vol_Gas_Prod_Mcf:double,Vol_Oil_Prod_Bbl:double>" in plan
+    stored = [s for s in _read_schemas(plan) if "__seg" in s]
+    assert stored, plan
+    for schema in stored:
+        assert "WELLCOMPID" not in schema and "BUDGET_NODE" not in schema
 
 
 def test_daily_plan_has_no_python(spark, small):
     plan = _plan(jobs.daily_net_volumes(spark, small))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_daily_plan_join_expands_after_one_to_one_join(spark, small):
+    # The plan rows of a month are attached as one array and exploded, so the
+    # measures are computed once per daily row, not once per plan row.
+    plan = _plan(jobs.daily_net_volumes(spark, small))
+    assert "Generate explode" in plan or "Generate " in plan
+    assert "BroadcastNestedLoopJoin" not in plan

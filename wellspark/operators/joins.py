@@ -62,6 +62,31 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if df.count() <= limit else None
 
 
+def expanding_join(
+    left: DataFrame,
+    right: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    match_nulls: bool = True,
+) -> DataFrame:
+    """Left join to a small, already size-checked table with many rows per key.
+
+    The right rows of each key are gathered into one array, the arrays are
+    broadcast and joined one to one, and the array is exploded (an empty
+    match keeps the left row once, with nulls). The result is the same as a
+    many-to-many left join, but every left-side expression is evaluated once
+    per left row: in a fused many-to-many hash join the generated code
+    evaluates them again for each match. Output: the left columns, then the
+    right columns that are not keys.
+    """
+    right_keys = [r for _, r in pairs]
+    values = [c for c in right.columns if c not in right_keys]
+    grouped = right.groupBy(*right_keys).agg(F.collect_list(F.struct(*values)).alias("__matches"))
+    joined = keyed_join(left, F.broadcast(grouped), pairs, "left", match_nulls)
+    return joined.select(*left.columns, F.explode_outer("__matches").alias("__match")).select(
+        *left.columns, *[F.col("__match")[c].alias(c) for c in values]
+    )
+
+
 def join_wells(fact: DataFrame, prop: DataFrame, columns: Sequence[str] = WELL_COLUMNS,
                key: str = "Aries_Prop_Num", match_nulls: bool = True) -> DataFrame:
     """Add well attributes to production, keeping production of unknown wells.
@@ -156,9 +181,8 @@ def join_plan_by_month(df: DataFrame, fcube: DataFrame, date: str = "MON_END_DAT
     of the row.
     """
     plan = plan_rows(fcube)
-    small = checked_broadcast(plan)
-    if small is not None:
-        return keyed_join(df, small, [(date, "ProductionMonthEndDate")], "left")
+    if checked_broadcast(plan) is not None:
+        return expanding_join(df, plan, [(date, "ProductionMonthEndDate")])
     buckets = F.lit(PLAN_SALT_BUCKETS)
     salted_plan = plan.withColumn("__bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
     salted = df.withColumn("__bucket", F.pmod(F.xxhash64(*df.columns), buckets).cast("int"))
@@ -170,11 +194,10 @@ def join_plan_by_month(df: DataFrame, fcube: DataFrame, date: str = "MON_END_DAT
 def join_plan_by_node(df: DataFrame, fcube: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Add the plan rows of the well's own node and month: one per scenario."""
     plan = plan_rows(fcube)
-    small = checked_broadcast(plan)
-    return keyed_join(
-        df, small if small is not None else plan,
-        [("BUDGET_NODE", "BudgetNode"), ("MON_END_DATE", "ProductionMonthEndDate")], "left", match_nulls,
-    )
+    pairs = [("BUDGET_NODE", "BudgetNode"), ("MON_END_DATE", "ProductionMonthEndDate")]
+    if checked_broadcast(plan) is not None:
+        return expanding_join(df, plan, pairs, match_nulls)
+    return keyed_join(df, plan, pairs, "left", match_nulls)
 
 
 def pair_with_plants(df: DataFrame, plant_rf: DataFrame, limit: int = 10_000) -> DataFrame:
@@ -197,5 +220,5 @@ def pair_with_plants(df: DataFrame, plant_rf: DataFrame, limit: int = 10_000) ->
 __all__ = [
     "RF_COLUMNS", "WELL_COLUMNS", "checked_broadcast", "join_condensate", "join_gas_samples",
     "join_interest", "join_plan_by_month", "join_plan_by_node", "join_recovery", "join_wells",
-    "keyed_join", "monthly_condensate", "pair_with_plants", "plan_rows",
+    "expanding_join", "keyed_join", "monthly_condensate", "pair_with_plants", "plan_rows",
 ]
