@@ -72,7 +72,7 @@ def component_shrink(df: DataFrame, ethane_shrink: str = "c3") -> DataFrame:
     """Gas lost to each recovered component, Mcf.
 
     With ``ethane_shrink="c3"`` ethane's shrink is computed from propane's
-    recovered liquid and factor, as the original calculation does.
+    recovered liquid and factor, as the default figures are computed.
     """
     exprs = {}
     for c in COMPONENTS:
@@ -107,7 +107,7 @@ def net_sales(df: DataFrame) -> DataFrame:
 
 
 def net_shrunk_gas(df: DataFrame, net_shrink: str = "gross") -> DataFrame:
-    """Net gas less shrink; "gross" takes the whole gross shrink, as the original."""
+    """Net gas less shrink; "gross" (the default) takes the whole gross shrink."""
     exprs = {}
     for v in VARIANTS:
         shrink = F.col(f"Total_Shrink_Mcf_{v}")

@@ -125,7 +125,7 @@ def daily_net_rows(tables, options: Options = Options()) -> DataFrame:
 def daily_net_volumes(tables, options: Options = Options()) -> DataFrame:
     """Net volumes per well-day beside the plan (79 columns).
 
-    As in the original, every node's plan rows of the month are set beside
+    By default every node's plan rows of the month are set beside
     each row (``daily_plan_keys="month"``), so plan volumes repeat and must
     not be summed; ``"node_month"`` keeps only the well's own node.
     """
