@@ -9,28 +9,26 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _read_schemas(plan):
-    return re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
-
-
 def test_net_volumes_plan(spark, small):
-    plan = _plan(jobs.monthly_net_volumes(spark, small))
+    df = jobs.monthly_net_volumes(spark, small)
+    plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The per-well scan is read back from its stored, range-partitioned
     # segments; only the one-row-per-segment summary is shuffled by well, and
     # no exchange gathers a whole well's rows into one task.
-    assert any("__seg" in s for s in _read_schemas(plan))
+    assert any("/ordered-scan/" in f for f in df.inputFiles())
     assert not re.search(r"hashpartitioning\(PROPNUM#", plan)
 
 
 def test_well_performance_prunes_unused_well_columns(spark, small):
-    plan = _plan(jobs.well_performance(spark, small))
-    assert "CartesianProduct" not in plan
-    stored = [s for s in _read_schemas(plan) if "__seg" in s]
-    assert stored, plan
-    for schema in stored:
-        assert "WELLCOMPID" not in schema and "BUDGET_NODE" not in schema
+    df = jobs.well_performance(spark, small)
+    assert "CartesianProduct" not in _plan(df)
+    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles() if "/ordered-scan/" in f}
+    assert folders
+    for folder in folders:
+        stored = spark.read.parquet(folder).columns
+        assert "PROPNUM" in stored and "WELLCOMPID" not in stored and "BUDGET_NODE" not in stored
 
 
 def test_daily_plan_has_no_python(spark, small):

@@ -116,6 +116,9 @@ def ordered_scan(
             raise ValueError(f"{out}: {total_name!r} is not one of the running totals")
         if n < 1:
             raise ValueError(f"{out}: row number must be at least 1")
+    filled = [*fill_up, *fill_down, *fill_up_then_down]
+    if len(set(filled)) != len(filled):
+        raise ValueError("a column may be filled in one direction only")
     order_cols = [_col(o) for o in order]
     key_sort = [] if key is None else [F.col(key).asc_nulls_last()]
     forward = [o.asc_nulls_last() for o in order_cols]
@@ -128,10 +131,16 @@ def ordered_scan(
 
     running = Window.partitionBy(*part).orderBy(*forward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reverse = Window.partitionBy(*part).orderBy(*backward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    downs = list(dict.fromkeys([*fill_down, *fill_up_then_down]))
-    ups = list(dict.fromkeys([*fill_up, *fill_up_then_down]))
+    whole = Window.partitionBy(*part).orderBy(*forward).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    downs = [*fill_down, *fill_up_then_down]
+    ups = [*fill_up, *fill_up_then_down]
 
-    local_exprs: dict[str, Column] = {_N: F.count(F.lit(1)).over(running)}
+    local_exprs: dict[str, Column] = {
+        _N: F.count(F.lit(1)).over(running),
+        _ROWS: F.count(F.lit(1)).over(whole),
+    }
     for c in downs:
         local_exprs[f"__down_{c}"] = F.last(c, ignorenulls=True).over(running)
     for c in ups:
@@ -139,39 +148,56 @@ def ordered_scan(
     for out, src in totals.items():
         local_exprs[f"__sum_{out}"] = F.sum(src).over(running)
         local_exprs[f"__known_{out}"] = F.count(src).over(running)
-    # Whole-segment values come from the same sorted pass, with a full frame.
-    whole = Window.partitionBy(*part).orderBy(*forward).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    local_exprs[_ROWS] = F.count(F.lit(1)).over(whole)
-    for c in downs:
-        local_exprs[f"__seg_last_{c}"] = F.last(c, ignorenulls=True).over(whole)
-    for c in ups:
-        local_exprs[f"__seg_first_{c}"] = F.first(c, ignorenulls=True).over(whole)
-    for out, src in totals.items():
-        local_exprs[f"__seg_sum_{out}"] = F.sum(src).over(whole)
-        local_exprs[f"__seg_known_{out}"] = F.count(src).over(whole)
     local = ranged.withColumns(local_exprs)
 
+    # Fill within the segment before storing, so each filled column is stored
+    # once. A column filled both ways keeps its earlier value only where no
+    # later one exists in the segment.
+    segment_fill: dict[str, Column] = {}
+    for c in fill_down:
+        segment_fill[c] = F.coalesce(F.col(c), F.col(f"__down_{c}"))
+    for c in fill_up:
+        segment_fill[c] = F.coalesce(F.col(c), F.col(f"__up_{c}"))
+    for c in fill_up_then_down:
+        later = F.coalesce(F.col(c), F.col(f"__up_{c}"))
+        segment_fill[c] = later
+        segment_fill[f"__down_{c}"] = F.when(later.isNull(), F.col(f"__down_{c}"))
+    local = local.withColumns(segment_fill).drop(
+        *[f"__up_{c}" for c in ups], *[f"__down_{c}" for c in fill_down]
+    )
+
+    # Store the segmented rows once. The segment summary and the final rows
+    # both read this table, so the segments cannot differ between the two,
+    # the input is computed once, and a lost executor cannot change them.
+    stored = _store(local)
+
+    # A segment's first known value is its first row's value filled upwards;
+    # its last known value and its sums are those of its last row.
+    firsts = stored.where(F.col(_N) == 1).select(
+        *part, _ROWS, *[F.col(c).alias(f"__seg_first_{c}") for c in ups]
+    )
+    last_values = [F.col(c).alias(f"__seg_last_{c}") for c in fill_down]
+    last_values += [F.coalesce(F.col(c), F.col(f"__down_{c}")).alias(f"__seg_last_{c}") for c in fill_up_then_down]
+    for out in totals:
+        last_values += [F.col(f"__sum_{out}").alias(f"__seg_sum_{out}"),
+                        F.col(f"__known_{out}").alias(f"__seg_known_{out}")]
+    lasts = stored.where(F.col(_N) == F.col(_ROWS)).select(*part, *last_values)
+    segments = firsts.join(lasts, on=part, how="inner")
+
     horizon = max((n for _, n in at_index.values()), default=0)
-    prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
     if horizon:
         # Running totals at the first rows of each segment, for the milestones.
-        prefix_exprs = {}
+        prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
+        prefix_aggs = []
         for out in prefixed:
             for kind in ("sum", "known"):
-                prefix_exprs[f"__seg_prefix_{kind}_{out}"] = F.array(
-                    *[F.max(F.when(F.col(_N) == j, F.col(f"__{kind}_{out}"))).over(whole) for j in range(1, horizon + 1)]
+                prefix_aggs.append(
+                    F.array(*[F.max(F.when(F.col(_N) == j, F.col(f"__{kind}_{out}"))) for j in range(1, horizon + 1)])
+                    .alias(f"__seg_prefix_{kind}_{out}")
                 )
-        local = local.withColumns(prefix_exprs)
-
-    # Store the segmented rows once. Both the segment summary and the final
-    # rows read this table, so the segments cannot differ between the two,
-    # the input is computed once, and a lost executor cannot change them.
-    stored = _store(local)
-    seg_columns = [c for c in stored.columns if c.startswith("__seg_")]
-    segments = stored.where(F.col(_N) == 1).select(*part, _ROWS, *seg_columns)
-    local = stored.drop(*seg_columns)
+        prefixes = stored.where(F.col(_N) <= horizon).groupBy(*part).agg(*prefix_aggs)
+        segments = segments.join(prefixes, on=part, how="left")
+    local = stored
 
     by_key = Window.partitionBy(_KV, _KN)
     before = by_key.orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
@@ -206,16 +232,12 @@ def ordered_scan(
     if index:
         out_exprs[index] = (F.col(_OFF) + F.col(_N)).cast("long")
     for c in fill_down:
-        out_exprs[c] = F.coalesce(F.col(c), F.col(f"__down_{c}"), F.col(f"__carry_down_{c}"))
+        out_exprs[c] = F.coalesce(F.col(c), F.col(f"__carry_down_{c}"))
     for c in fill_up:
-        out_exprs[c] = F.coalesce(F.col(c), F.col(f"__up_{c}"), F.col(f"__carry_up_{c}"))
+        out_exprs[c] = F.coalesce(F.col(c), F.col(f"__carry_up_{c}"))
     for c in fill_up_then_down:
         out_exprs[c] = F.coalesce(
-            F.col(c),
-            F.col(f"__up_{c}"),
-            F.col(f"__carry_up_{c}"),
-            F.col(f"__down_{c}"),
-            F.col(f"__carry_down_{c}"),
+            F.col(c), F.col(f"__carry_up_{c}"), F.col(f"__down_{c}"), F.col(f"__carry_down_{c}")
         )
     for out in totals:
         rows = F.col(_OFF) + F.col(_N)
