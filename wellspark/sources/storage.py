@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Taken from the session's checkpoint directory (``spark.checkpoint.dir``).
-    Only when none is set, as in a local session, a fresh temporary folder is
-    set as the checkpoint directory.
+    Taken from the session's checkpoint directory (``spark.checkpoint.dir``),
+    which on a cluster must name storage every executor can reach. Only a
+    local-mode session without one gets a fresh temporary folder; any other
+    session without one is refused, since executors would write to their own
+    disks.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -32,6 +34,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder; job state and ordered scans are written there")
     local = tempfile.mkdtemp(prefix="wellspark-")
     spark.sparkContext.setCheckpointDir(local)
     return local
