@@ -34,3 +34,28 @@ def test_expanding_join_on_two_keys(spark):
     )
     pairs = [("a", "ra"), ("b", "rb")]
     assert _rows(expanding_join(left, right, pairs)) == _rows(keyed_join(left, right, pairs, "left"))
+
+
+def test_plan_joins_without_broadcast_give_the_same_rows(spark, small, monkeypatch):
+    from wellspark import jobs
+    from wellspark.operators import joins
+
+    expected_month = _rows(jobs.join_plan_by_month(spark, small))
+    expected_node = _rows(jobs.join_plan_by_node(spark, small))
+    # Force the paths taken when the plan is too large to broadcast.
+    monkeypatch.setattr(joins, "BROADCAST_VALUE_LIMIT", 0)
+    monkeypatch.setattr(joins.checked_broadcast, "__defaults__", (0,))
+    month = jobs.join_plan_by_month(spark, small)
+    assert "__bucket" in month._jdf.queryExecution().sparkPlan().toString()
+    assert _rows(month) == expected_month
+    assert _rows(jobs.join_plan_by_node(spark, small)) == expected_node
+
+
+def test_ordered_scan_without_broadcast_gives_the_same_rows(spark, small, monkeypatch):
+    from wellspark import jobs
+    from wellspark.operators import sequence
+
+    expected = _rows(jobs.well_performance(spark, small))
+    # Force the shuffle join of the segment summary.
+    monkeypatch.setattr(sequence, "SUMMARY_BROADCAST_VALUES", 0)
+    assert _rows(jobs.well_performance(spark, small)) == expected

@@ -7,7 +7,7 @@ Spark still plans as a hash or sort-merge join.
 Production is always the left side, so adaptive execution can split a hot
 well's partition of a sort-merge join. Only tables whose size is bounded by
 construction (one row of recovery factors, the plan cube) are broadcast, and
-only after their row count has been checked.
+only after their size (rows times columns) has been checked.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ WELL_COLUMNS = (
     "FIRST_PROD", "EFF_LAT", "RSV_CAT",
 )
 
-#: Largest row count broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest table broadcast to every task, in values (rows times columns):
+#: about 100 MB in memory for numeric columns.
+BROADCAST_VALUE_LIMIT = 10_000_000
 
 #: Copies of the plan made when it is too large to broadcast.
 PLAN_SALT_BUCKETS = 64
@@ -57,9 +58,9 @@ def keyed_join(
     return left.join(right, cond, how).drop(*renamed.values())
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else None."""
-    return F.broadcast(df) if df.count() <= limit else None
+def checked_broadcast(df: DataFrame, limit: int = BROADCAST_VALUE_LIMIT) -> DataFrame | None:
+    """``broadcast(df)`` when ``df`` holds at most ``limit`` values (rows times columns), else None."""
+    return F.broadcast(df) if df.count() * max(len(df.columns), 1) <= limit else None
 
 
 def expanding_join(

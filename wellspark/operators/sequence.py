@@ -44,9 +44,10 @@ _OFF = "__offset"
 
 ColumnLike = Column | str
 
-#: Largest segment summary broadcast to every task; beyond it the summary is
-#: joined by a shuffle on (key, segment), which stays balanced.
-SUMMARY_BROADCAST_ROWS = 2_000_000
+#: Largest segment summary broadcast to every task, in values (rows times
+#: columns); beyond it the summary is joined by a shuffle on (key, segment),
+#: which stays balanced because the summary has one row per segment.
+SUMMARY_BROADCAST_VALUES = 10_000_000
 
 
 def _store(df: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _store(df: DataFrame) -> DataFrame:
 
 def _small_side(carry: DataFrame) -> DataFrame:
     """Broadcast the segment summary when its checked size allows."""
-    return F.broadcast(carry) if carry.count() <= SUMMARY_BROADCAST_ROWS else carry
+    return F.broadcast(carry) if carry.count() * len(carry.columns) <= SUMMARY_BROADCAST_VALUES else carry
 
 
 def _col(c: ColumnLike) -> Column:
