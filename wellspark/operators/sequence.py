@@ -50,9 +50,9 @@ ColumnLike = Column | str
 SUMMARY_BROADCAST_VALUES = 10_000_000
 
 
-def _store(df: DataFrame) -> DataFrame:
+def _store(df: DataFrame, purpose: str = "ordered-scan") -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back."""
-    path = new_run_dir(df.sparkSession, "ordered-scan")
+    path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -172,32 +172,32 @@ def ordered_scan(
     # the input is computed once, and a lost executor cannot change them.
     stored = _store(local)
 
-    # A segment's first known value is its first row's value filled upwards;
-    # its last known value and its sums are those of its last row.
-    firsts = stored.where(F.col(_N) == 1).select(
-        *part, _ROWS, *[F.col(c).alias(f"__seg_first_{c}") for c in ups]
-    )
-    last_values = [F.col(c).alias(f"__seg_last_{c}") for c in fill_down]
-    last_values += [F.coalesce(F.col(c), F.col(f"__down_{c}")).alias(f"__seg_last_{c}") for c in fill_up_then_down]
+    # One pass over the stored rows summarises every segment: its first known
+    # value is its first row's value filled upwards; its last known value and
+    # its sums are those of its last row; the milestones need the running
+    # totals of its first rows.
+    first = F.col(_N) == 1
+    last = F.col(_N) == F.col(_ROWS)
+    summary_aggs = [F.max(_ROWS).alias(_ROWS)]
+    summary_aggs += [F.max(F.when(first, F.col(c))).alias(f"__seg_first_{c}") for c in ups]
+    summary_aggs += [F.max(F.when(last, F.col(c))).alias(f"__seg_last_{c}") for c in fill_down]
+    summary_aggs += [
+        F.max(F.when(last, F.coalesce(F.col(c), F.col(f"__down_{c}")))).alias(f"__seg_last_{c}")
+        for c in fill_up_then_down
+    ]
     for out in totals:
-        last_values += [F.col(f"__sum_{out}").alias(f"__seg_sum_{out}"),
-                        F.col(f"__known_{out}").alias(f"__seg_known_{out}")]
-    lasts = stored.where(F.col(_N) == F.col(_ROWS)).select(*part, *last_values)
-    segments = firsts.join(lasts, on=part, how="inner")
-
+        summary_aggs += [F.max(F.when(last, F.col(f"__sum_{out}"))).alias(f"__seg_sum_{out}"),
+                         F.max(F.when(last, F.col(f"__known_{out}"))).alias(f"__seg_known_{out}")]
     horizon = max((n for _, n in at_index.values()), default=0)
-    if horizon:
-        # Running totals at the first rows of each segment, for the milestones.
-        prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
-        prefix_aggs = []
-        for out in prefixed:
-            for kind in ("sum", "known"):
-                prefix_aggs.append(
-                    F.array(*[F.max(F.when(F.col(_N) == j, F.col(f"__{kind}_{out}"))) for j in range(1, horizon + 1)])
-                    .alias(f"__seg_prefix_{kind}_{out}")
-                )
-        prefixes = stored.where(F.col(_N) <= horizon).groupBy(*part).agg(*prefix_aggs)
-        segments = segments.join(prefixes, on=part, how="left")
+    prefixed = [t for t in totals if any(t == name for name, _ in at_index.values())]
+    for out in prefixed:
+        for kind in ("sum", "known"):
+            summary_aggs.append(
+                F.array(*[F.max(F.when(F.col(_N) == j, F.col(f"__{kind}_{out}"))) for j in range(1, horizon + 1)])
+                .alias(f"__seg_prefix_{kind}_{out}")
+            )
+    wanted = first | last | (F.col(_N) <= horizon) if horizon else first | last
+    segments = stored.where(wanted).groupBy(*part).agg(*summary_aggs)
     local = stored
 
     by_key = Window.partitionBy(_KV, _KN)
@@ -226,7 +226,9 @@ def ordered_scan(
             milestone_exprs[out] = F.max(F.when(inside & ok, value)).over(by_key)
         carry = carry.withColumns(milestone_exprs)
 
-    carry = carry.drop(*[c for c in carry.columns if c.startswith("__seg_")], _ROWS)
+    # The carry table is small (one row per segment); storing it once lets the
+    # size check and the join read it without summarising the rows again.
+    carry = _store(carry.drop(*[c for c in carry.columns if c.startswith("__seg_")], _ROWS), "ordered-scan-carry")
     joined = local.drop(_ROWS).join(_small_side(carry), on=part, how="inner")
 
     out_exprs: dict[str, Column] = {}
