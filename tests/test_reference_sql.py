@@ -55,6 +55,7 @@ CASES = [
     ("month_end", jobs.month_end_job),
     ("monthly_net_rows", jobs.monthly_net_rows),
     ("monthly_net_volumes", jobs.monthly_net_volumes),
+    ("daily_net_rows", jobs.daily_net_rows),
 ]
 
 
@@ -78,6 +79,12 @@ def test_matches_reference_on_odd_tables(spark, odd, name, job):
     _check(spark, odd, name, job)
 
 
+def test_daily_net_volumes_matches_reference(spark, small):
+    # The plan join repeats every daily row once per plan row of its month,
+    # so this comparison runs on the smallest tables only.
+    _check(spark, small, "daily_net_volumes", jobs.daily_net_volumes)
+
+
 def test_sort_series_is_ordered(spark, small):
     rows = jobs.sort_series(spark, small).select("Aries_Prop_Num", "Prod_Dt").collect()
     keys = [((r[0] is None, r[0] or ""), r[1]) for r in rows]

@@ -178,6 +178,11 @@ def daily_net_volumes(spark: SparkSession, source: str) -> DataFrame:
     return net_volumes.daily_net_volumes(_tables(spark, source, *NET_INPUTS))
 
 
+def daily_net_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Net volumes per well-day before the plan join."""
+    return net_volumes.daily_net_rows(_tables(spark, source, *NET_INPUTS))
+
+
 def monthly_net_rows(spark: SparkSession, source: str) -> DataFrame:
     """Net volumes per well-month before the plan join."""
     return net_volumes.monthly_net_rows(_tables(spark, source, *NET_INPUTS))

@@ -2,7 +2,9 @@
 
 Each ``<name>.sql`` file lies beside the module that implements the job and
 is a single SELECT over the input tables by name. ``{{other}}`` stands for
-the text of ``other.sql``, so shared steps are written once. The test suite
+the text of ``other.sql``, so shared steps are written once; a few files
+(``quality_fill_replace``, ``net_measure_steps``) hold such a step only and
+are never run on their own. The test suite
 runs these statements in DuckDB and compares them with the Spark jobs.
 """
 
