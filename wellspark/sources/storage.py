@@ -82,3 +82,15 @@ def commit(spark: SparkSession, path: str, version: int, tag: str) -> None:
         [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
     )
     record.coalesce(1).write.mode("append").json(_commits_path(path))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and written under the work folder.
+
+    Later steps read the written copy, so a lost executor never repeats the
+    work behind it. Spark deletes the copy once the returned DataFrame is no
+    longer referenced if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is set; otherwise it stays under the work folder until that is cleared.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
