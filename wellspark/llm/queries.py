@@ -6,16 +6,22 @@ whole table and returns its result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspark.llm import language_id
+from wellspark.llm.chat_format import format_conversations, read_turns, unescape
 from wellspark.llm.decontamination import find_questions
 from wellspark.llm.packing import pack_texts
+from wellspark.llm.personal_data import find_personal_data
 from wellspark.llm.quality import quality_verdicts
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
+from wellspark.llm.text_columns import map_batches, utf8_texts
 
 #: The id that ends each packed document.
 END_ID = 1
@@ -48,6 +54,35 @@ def span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFra
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them.
+
+    A third, chosen by a checksum of the doc_id, is held out of the learning.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of all turns and of what bears loss."""
+
+    def make(batch: pa.RecordBatch) -> dict:
+        rows = []
+        for text, spans in zip(utf8_texts(batch["text"]), batch["loss"].to_pylist(), strict=True):
+            said = read_turns(text)
+            learned = b"".join(unescape(text[s["start"] : s["end"]]) for s in spans)
+            every = b"".join(role + b"\n" + words + b"\n" for role, words in said)
+            digests = hashlib.sha256(every).hexdigest(), hashlib.sha256(learned).hexdigest()
+            rows.append((len(said), digests[0], len(learned.decode()), digests[1], len(text.decode())))
+        names = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        return {"conv_id": batch["conv_id"]} | {k: pa.array(v) for k, v in zip(names, zip(*rows, strict=True), strict=True)}
+
+    schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return map_batches(format_conversations(turns), make, f"conv_id {dict(turns.dtypes)['conv_id']}, {schema}")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_texts(table(spark, folder, "documents"), tokenizer_ranks(), END_ID)
@@ -62,6 +97,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return span_digest(found, "secrets", ("assign", "access", "hex"))
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and revealing terms in every document."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    return span_digest(found, "spans", ("email", "ip", "card", "phone"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return quality_verdicts(table(spark, folder, "documents"))

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.llm.spans import replace_spans
+
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: In the order that spans with equal starts are listed in.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -123,15 +125,6 @@ def redact(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
 
     The columns stay as they are, and so does a null text.
     """
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    text = F.col("text")
-
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(kept, F.lit(mark))))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", state, step, rest)).otherwise(text)
+    clean = replace_spans(F.col("text"), F.col("secrets"), lambda span: F.lit(mark))
     return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
