@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from wellspark.llm import language_id
 from wellspark.llm.chat_format import format_conversations, read_turns, unescape
 from wellspark.llm.decontamination import find_questions
+from wellspark.llm.ngram_scores import predictability
 from wellspark.llm.packing import pack_texts
 from wellspark.llm.personal_data import find_personal_data
 from wellspark.llm.quality import quality_verdicts
+from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
@@ -83,6 +85,15 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return map_batches(format_conversations(turns), make, f"conv_id {dict(turns.dtypes)['conv_id']}, {schema}")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is removed of every document because it stands earlier in the corpus."""
+    found = remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_texts(table(spark, folder, "documents"), tokenizer_ranks(), END_ID)
@@ -103,6 +114,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return span_digest(found, "spans", ("email", "ip", "card", "phone"))
 
 
+def document_predictability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document follow from the other documents."""
+    return predictability(table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return quality_verdicts(table(spark, folder, "documents"))
