@@ -94,3 +94,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once as a Parquet table under the work folder.
+
+    Takes less room than ``checkpointed`` and lets later steps read single
+    columns. The table stays until the work folder is cleared.
+    """
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
