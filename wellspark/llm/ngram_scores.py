@@ -26,7 +26,7 @@ from wellspark.llm.text_columns import utf8_texts
 
 BACKOFF = 0.4
 #: Text in one block; a longer document has one for itself.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 #: Text whose n-grams share one bucket.
 BUCKET_BYTES = 16 << 20
 

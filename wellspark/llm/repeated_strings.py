@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from wellspark.llm.suffix_array import suffix_array
 from wellspark.llm.text_columns import map_batches, utf8_texts
-from wellspark.sources.storage import checkpointed
+from wellspark.sources.storage import stored
 
 LENGTH = 100
-ANCHOR = 40
+ANCHOR = 50
 #: Strings that can share an anchor; one bit each in a 64-bit number.
 SHARING = LENGTH - ANCHOR + 1
 #: Different passages of one anchor that one task sorts; more are split by their strings.
@@ -220,13 +220,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = _anchor_rows(docs)
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    repeated = checkpointed(found.join(twice, "anchor", "left_semi").select(*_DOCUMENT, "start", "strings").distinct())
-    passages = _passages(docs, repeated)
+    repeated = stored(found.join(twice, "anchor", "left_semi").select(*_DOCUMENT, "start", "strings").distinct())
+    passages = stored(_passages(docs, repeated))
     large = passages.groupBy("anchor").count().where(F.col("count") > SORTED_PASSAGES).select("anchor")
     first = _sorted_groups(passages.join(large, "anchor", "left_anti")).union(
         _split_groups(passages.join(large, "anchor", "left_semi"))
     )
-    runs = _per_document(repeated.union(first))
+    runs = stored(_per_document(repeated.union(first)))
 
     def make(batch: pa.RecordBatch) -> dict:
         texts, removed, kept = utf8_texts(batch["text"]), [], []

@@ -16,43 +16,53 @@ def _lyndon_groups(text: bytes) -> tuple[list[int], list[int]]:
     the end the suffixes of a group share their longest Lyndon prefix.
     """
     size = len(text)
-    group, previous = [0] * size, [-1] * size
+    group, previous = [0] * size + [-1], [-1] * size
+    members: list[list[int]] = [[]] * size
+    sizes, start_of_end = [0] * size, [0] * (size + 1)
     by_character = defaultdict(list)
     for at, character in enumerate(text):
         by_character[character].append(at)
-    members, first_of_end, place = {}, {}, 0
-    sizes = {}
+    place = 0
     for character in sorted(by_character):
-        found = by_character[character]
-        members[place], sizes[place] = found, len(found)
+        members[place] = found = by_character[character]
+        sizes[place] = len(found)
         for at in found:
             group[at] = place
-        first_of_end[place + len(found)] = place
+        start_of_end[place + len(found)] = place
         place += len(found)
 
     end = size
     while end:
-        now = first_of_end[end]
+        now = start_of_end[end]
+        end = now
+        found = members[now]
+        if len(found) > 1:
+            found = [at for at in found if group[at] == now]
+            found.sort()
         pointed = []
-        for at in sorted([i for i in members.pop(now) if group[i] == now]):
+        for at in found:
             before = at - 1
-            while before >= 0 and group[before] >= now:
+            while group[before] >= now:
                 before = previous[before]
             previous[at] = before
             if before >= 0:
                 pointed.append(before)
-        moving = defaultdict(list)
-        for at, times in Counter(pointed).items() if len(pointed) > 1 else ((at, 1) for at in pointed):
-            moving[times, group[at]].append(at)
-        for times, old in sorted(moving, reverse=True) if len(moving) > 1 else list(moving):
-            moved = moving[times, old]
-            new = old + sizes[old] - len(moved)
-            if new > old:
-                first_of_end[new + len(moved)], first_of_end[new] = new, old
-                sizes[old], sizes[new], members[new] = new - old, len(moved), moved
+        groups = {group[at] for at in pointed}
+        if len(groups) < 2 and len(set(pointed)) == len(pointed):
+            moves = [(old, pointed) for old in groups]
+        else:
+            moving = defaultdict(list)
+            for at, times in Counter(pointed).items():
+                moving[times, group[at]].append(at)
+            moves = [(old, moving[times, old]) for times, old in sorted(moving, reverse=True)]
+        for old, moved in moves:
+            count = len(moved)
+            if count < sizes[old]:
+                new = old + sizes[old] - count
+                start_of_end[new + count], start_of_end[new] = new, old
+                sizes[old], sizes[new], members[new] = new - old, count, moved
                 for at in moved:
                     group[at] = new
-        end = now
     return group, previous
 
 
@@ -70,8 +80,7 @@ def suffix_array(text: bytes) -> list[int]:
     start = size
     while True:
         at = start - 1
-        while at >= 0 and group[at] >= 0:
-            own = group[at]
+        while (own := group[at]) >= 0:
             order[free[own]] = at
             free[own] += 1
             group[at] = -1
