@@ -1,5 +1,6 @@
 """Jobs with approximate or fitted answers, checked against exact brute force."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -68,9 +69,16 @@ def test_decline_fit_matches_least_squares(spark):
         "ONE": [None, 300.0],
         "FLAT": [100.0] * 6,
     }
-    rows = [(w, "R1", m + 1, g) for w, gs in series.items() for m, g in enumerate(gs)]
-    perf = spark.createDataFrame(rows, "PROPNUM string, TYPE_CURVE_REGION string, MONTHS long, Vol_Gas_Prod_Mcf double")
-    got = {r["PROPNUM"]: r for r in performance.decline_curve_fit(perf).collect()}
+    day = lambda m: dt.date(2020 + m // 12, m % 12 + 1, 28)
+    rows = [(w, day(m), g) for w, gs in series.items() for m, g in enumerate(gs)]
+    # The clean decline again with every other month missing, and with every row repeated.
+    rows += [("GAPS", day(m), g) for m, g in enumerate(series["CLEAN"]) if m % 2 == 0]
+    rows += [("TWICE", day(m), g) for m, g in enumerate(series["CLEAN"])] * 2
+    mon_prod = spark.createDataFrame(rows, "Aries_Prop_Num string, Prod_Dt date, Vol_Gas_Prod_Mcf double")
+    prop = spark.createDataFrame([(w, "R1") for w in series], "PROPNUM string, TYPE_CURVE_REGION string")
+    got = {r["PROPNUM"]: r for r in performance.decline_curve_fit(prop, mon_prod).collect()}
+    for w in ("GAPS", "TWICE"):
+        assert math.isclose(got[w]["decline_per_month"], 0.05, rel_tol=1e-9)
     for w, gs in series.items():
         pts = [(m + 1, g) for m, g in enumerate(gs) if g is not None and g > 0]
         peak_q = max(g for _, g in pts)

@@ -59,3 +59,12 @@ def test_ordered_scan_without_broadcast_gives_the_same_rows(spark, small, monkey
     # Force the shuffle join of the segment summary.
     monkeypatch.setattr(sequence, "SUMMARY_BROADCAST_VALUES", 0)
     assert _rows(jobs.well_performance(spark, small)) == expected
+
+
+def test_rows_pair_with_any_number_of_plants(spark):
+    from wellspark.operators.joins import pair_with_plants
+
+    plants = spark.range(12_000).select(F.col("id").cast("string").alias("Plant_Name"), F.lit(0.5).alias("C2_RF"))
+    paired = pair_with_plants(spark.createDataFrame([(1,), (None,)], "k long"), plants)
+    assert paired.columns == ["k", "plant", "C2_RF"]
+    assert paired.groupBy("k").agg(F.count_distinct("plant")).orderBy("k").collect() == [(None, 12_000), (1, 12_000)]

@@ -76,3 +76,38 @@ def test_snapshot_round_trip_and_replace(spark, small):
         snapshot_tables(spark, dict(t), target)
     replaced = snapshot_tables(spark, {"prop": t["prop"]}, target, replace=True).collect()
     assert [r.table_name for r in replaced] == ["prop"]
+
+
+def test_refresh_sees_a_value_move_to_another_column(spark, small):
+    t = load_tables(spark, small, ["prop", "mon_prod"])
+    well = t["mon_prod"].select("Aries_Prop_Num").first()[0]
+    table = tempfile.mkdtemp(prefix="refresh-")
+    # A made-up month whose volume is first booked as oil, then as gas.
+    for gas, oil in ((None, 5.0), (5.0, None)):
+        row = spark.createDataFrame([(well, gas, oil)], "Aries_Prop_Num string, Vol_Gas_Prod_Mcf double, Vol_Oil_Prod_Bbl double")
+        row = row.withColumn("Prod_Dt", F.to_date(F.lit("2030-01-31")))
+        months = t["mon_prod"].unionByName(row)
+        got = refresh.refresh_well_performance(spark, t["prop"], months, table).collect()
+        expected = well_performance(t["prop"], months).collect()
+        assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+def test_streams_clean_stored_names_and_accept_empty_tables(spark, small):
+    source = tempfile.mkdtemp(prefix="stored-names-")
+    daily = read_table(spark, small, "daily")
+    daily.withColumnRenamed("Vol_Gas_Prod_Mcf", "Vol_Gas_Prod_(Mcf)").write.parquet(f"{source}/daily.parquet")
+    read_table(spark, small, "gas").limit(0).write.parquet(f"{source}/gas.parquet")
+    got = jobs.monthly_volumes_stream(spark, source).collect()
+    assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in jobs.monthly_volumes(spark, source).collect()])
+    assert jobs.gas_quality_stream(spark, source).collect() == []
+
+
+def test_best_effort_snapshot_skips_a_table_that_cannot_be_built(spark, small):
+    def broken():
+        raise RuntimeError("made up for the test")
+
+    target = os.path.join(tempfile.mkdtemp(prefix="snap-"), "snapshot")
+    tables = {"prop": read_table(spark, small, "prop"), "result": broken}
+    with pytest.warns(UserWarning, match="result"):
+        manifest = snapshot_tables(spark, tables, target, best_effort=True).collect()
+    assert [r.table_name for r in manifest] == ["prop"]

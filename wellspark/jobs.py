@@ -19,7 +19,7 @@ from wellspark.plans import net_volumes, performance, recovery, reports
 from wellspark.plans.options import Options
 from wellspark.sources.snapshot import snapshot_tables
 from wellspark.sources.storage import new_run_dir
-from wellspark.sources.tables import column_report, load_tables, name_report, read_table
+from wellspark.sources.tables import column_report, load_tables, name_report, read_table, table_path
 from wellspark.streaming import refresh, rollups
 
 
@@ -87,7 +87,8 @@ def type_curve_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 def decline_curve_fit(spark: SparkSession, source: str) -> DataFrame:
     """Exponential decline fitted to each well's monthly gas."""
-    return performance.decline_curve_fit(well_performance(spark, source))
+    t = _tables(spark, source, "prop", "mon_prod")
+    return performance.decline_curve_fit(t["prop"], t["mon_prod"])
 
 
 def conditional_value(spark: SparkSession, source: str) -> DataFrame:
@@ -341,7 +342,7 @@ def reserve_category_volumes(spark: SparkSession, source: str) -> DataFrame:
 
 def active_wells_per_node(spark: SparkSession, source: str) -> DataFrame:
     """Approximate producing wells per budget node and month."""
-    return reports.active_wells_per_node(monthly_net_rows(spark, source))
+    return reports.active_wells_per_node(_monthly_wells(spark, source, ("PROPNUM", "BUDGET_NODE")))
 
 
 def node_plan_variance(spark: SparkSession, source: str) -> DataFrame:
@@ -403,9 +404,12 @@ def snapshot_tables_job(spark: SparkSession, source: str, target: str | None = N
     Without ``target`` the snapshot goes to a new folder under the session's
     shared work folder.
     """
-    tables = dict(load_tables(spark, source))
-    tables["daily_net_volumes"] = net_volumes.daily_net_volumes(tables)
-    tables["monthly_net_volumes"] = net_volumes.monthly_net_volumes(tables)
+    inputs = load_tables(spark, source)
+    tables = {
+        **inputs,
+        "daily_net_volumes": lambda: net_volumes.daily_net_volumes(inputs),
+        "monthly_net_volumes": lambda: net_volumes.monthly_net_volumes(inputs),
+    }
     target = target or new_run_dir(spark, "snapshots")
     return snapshot_tables(spark, tables, target, replace=replace, best_effort=best_effort)
 
@@ -423,7 +427,7 @@ def monthly_volumes_stream(spark: SparkSession, source: str, state: str | None =
     current table after all available rows are processed.
     """
     state = state or new_run_dir(spark, "monthly-volumes-stream")
-    schema = read_table(spark, source, "daily").schema
+    schema = spark.read.parquet(table_path(source, "daily")).schema
     query = rollups.start_monthly_volumes_stream(
         spark, _stream_input(source, "daily"), schema, f"{state}/table", f"{state}/checkpoint"
     )
@@ -434,7 +438,7 @@ def monthly_volumes_stream(spark: SparkSession, source: str, state: str | None =
 def gas_quality_stream(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
     """Monthly gas analysis kept current from the gas samples read as a stream."""
     state = state or new_run_dir(spark, "gas-quality-stream")
-    schema = read_table(spark, source, "gas").schema
+    schema = spark.read.parquet(table_path(source, "gas")).schema
     query = rollups.start_gas_quality_stream(
         spark, _stream_input(source, "gas"), schema, f"{state}/table", f"{state}/checkpoint"
     )

@@ -201,21 +201,18 @@ def join_plan_by_node(df: DataFrame, fcube: DataFrame, match_nulls: bool = True)
     return keyed_join(df, plan, pairs, "left", match_nulls)
 
 
-def pair_with_plants(df: DataFrame, plant_rf: DataFrame, limit: int = 10_000) -> DataFrame:
+def pair_with_plants(df: DataFrame, plant_rf: DataFrame) -> DataFrame:
     """Pair every row with every recovery-factor row, repeats included.
 
-    The plant table is a fixed handful of rows; after checking its size it is
-    gathered into one array by a scalar subquery and exploded on each row, so
-    no join is planned. Adds ``plant`` (the first column) and the factors.
+    Rows are spread over ``PLAN_SALT_BUCKETS`` buckets and every bucket gets a
+    copy of the plant table, so any number of plants is joined on the bucket.
+    Adds ``plant`` (the first column) and the factors.
     """
-    if plant_rf.count() > limit:
-        raise ValueError(f"more than {limit} recovery-factor rows")
-    label = plant_rf.columns[0]
-    factors = [c for c in plant_rf.columns[1:]]
-    plants = plant_rf.select(F.collect_list(F.struct(F.col(label).alias("plant"), *factors)).alias("p")).scalar()
-    return df.withColumn("__plant", F.explode(plants)).select(
-        "*", *[F.col(f"__plant.{c}").alias(c) for c in ["plant", *factors]]
-    ).drop("__plant")
+    buckets = F.lit(PLAN_SALT_BUCKETS)
+    plants = plant_rf.withColumnRenamed(plant_rf.columns[0], "plant")
+    copies = plants.withColumn("__bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    spread = df.withColumn("__bucket", F.pmod(F.xxhash64(*df.columns), buckets).cast("int"))
+    return spread.join(copies, "__bucket").drop("__bucket")
 
 
 __all__ = [

@@ -160,33 +160,37 @@ def type_curve_percentiles(performance: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def decline_curve_fit(performance: DataFrame) -> DataFrame:
+def decline_curve_fit(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:
     """Exponential (Arps b = 0) decline fitted to each well's monthly gas.
 
-    Months from the well's peak on, with positive gas, are fitted by least
-    squares of ln(gas) on months since the peak. The fit is a handful of sums
+    Calendar months from the well's peak on, with positive gas, are fitted by
+    least squares of ln(gas) on months since the peak. A month with several rows
+    counts once, with its largest volume. The fit is a handful of sums
     per well, so it is an ordinary partial aggregation. Output per well:
     months used, initial rate ``qi_mcf`` (Mcf per month at the peak), nominal
     monthly decline ``decline_per_month``, effective annual decline and R².
     """
-    prod = performance.where(F.col("Vol_Gas_Prod_Mcf") > 0).select(
-        "PROPNUM", "TYPE_CURVE_REGION", "MONTHS", "Vol_Gas_Prod_Mcf"
+    month = F.year("Prod_Dt") * 12 + F.month("Prod_Dt")
+    prod = (
+        mon_prod.where((F.col("Vol_Gas_Prod_Mcf") > 0) & ~F.isnan("Vol_Gas_Prod_Mcf"))
+        .groupBy(F.col("Aries_Prop_Num").alias("PROPNUM"), month.alias("MONTHS"))
+        .agg(F.max("Vol_Gas_Prod_Mcf").alias("Vol_Gas_Prod_Mcf"))
     )
+    regions = prop.groupBy("PROPNUM").agg(F.first("TYPE_CURVE_REGION", ignorenulls=True).alias("TYPE_CURVE_REGION"))
     peaks = prod.groupBy("PROPNUM").agg(
         F.max_by("MONTHS", F.struct(F.col("Vol_Gas_Prod_Mcf"), -F.col("MONTHS"))).alias("__peak")
     )
     pts = prod.join(peaks, "PROPNUM").where(F.col("MONTHS") >= F.col("__peak")).select(
-        "PROPNUM", "TYPE_CURVE_REGION",
+        "PROPNUM",
         (F.col("MONTHS") - F.col("__peak")).cast("double").alias("t"),
         F.log(F.col("Vol_Gas_Prod_Mcf")).alias("y"),
     )
     s = pts.groupBy("PROPNUM").agg(
-        F.first("TYPE_CURVE_REGION", ignorenulls=True).alias("TYPE_CURVE_REGION"),
         F.count(F.lit(1)).alias("months_fitted"),
         F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
-    )
+    ).join(regions, "PROPNUM", "left")
     n = F.col("months_fitted").cast("double")
     sxx = F.col("stt") - F.col("st") * F.col("st") / n
     sxy = F.col("sty") - F.col("st") * F.col("sy") / n

@@ -29,7 +29,8 @@ FINGERPRINTS = "fingerprints"
 
 
 def _row_hash(columns) -> Column:
-    return F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
+    """Hash of a row; the null flags tell apart rows whose values moved between columns."""
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
 
 
 def fingerprints(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from wellspark.functions.dates import month_end
 from wellspark.functions.measures import gpm_to_yield
 from wellspark.operators.aggregates import gas_quality_aggregates
 from wellspark.operators.columns import GROSS_VOLUME_NAMES
+from wellspark.sources.tables import normalize_columns
 
 BATCH = "batch_id"
 
@@ -58,22 +59,24 @@ def start_rollup(
 
 
 def current_totals(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest appended row of every key in a roll-up's output."""
-    table = spark.read.parquet(output)
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    """The newest appended row of every key (given with its type) in a roll-up's output, which may be empty."""
+    table = spark.read.schema(", ".join([*keys, *[f"{v} double" for v in values], f"{BATCH} long"])).parquet(output)
+    names = [key.split()[0] for key in keys]
+    latest = table.groupBy(*names).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
+    return latest.select(*names, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Files of the stored ``schema`` as a stream with cleaned column names."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return normalize_columns(reader.parquet(path))
 
 
 # Monthly volumes ------------------------------------------------------------------------------
 
-VOLUME_KEYS = ("Aries_Prop_Num", "MON_END_DATE")
+VOLUME_KEYS = ("Aries_Prop_Num string", "MON_END_DATE date")
 
 
 def start_monthly_volumes_stream(
@@ -96,7 +99,7 @@ def monthly_volumes_table(spark: SparkSession, output: str) -> DataFrame:
 
 # Gas quality ----------------------------------------------------------------------------------
 
-QUALITY_KEYS = ("WellCompletionEKey", "DATE")
+QUALITY_KEYS = ("WellCompletionEKey long", "DATE date")
 
 
 def start_gas_quality_stream(
