@@ -56,6 +56,9 @@ CASES = [
     ("monthly_net_rows", jobs.monthly_net_rows),
     ("monthly_net_volumes", jobs.monthly_net_volumes),
     ("daily_net_rows", jobs.daily_net_rows),
+    ("prior_period_adjustments", jobs.prior_period_adjustments),
+    ("production_downtime", jobs.production_downtime),
+    ("suspect_daily_volumes", jobs.suspect_daily_volumes),
 ]
 
 

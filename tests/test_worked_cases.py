@@ -14,6 +14,7 @@ from wellspark.operators.joins import join_interest, join_plan_by_month, join_pl
 from wellspark.operators.sequence import ordered_scan
 from wellspark.plans.options import Options
 from wellspark.plans.performance import well_performance
+from wellspark.plans.surveillance import well_decline_forecast
 from wellspark.sources.tables import clean_name, cleaned_names
 
 D = dt.date
@@ -199,3 +200,22 @@ def test_column_name_cleanup():
         "Vol_Gas_Prod_Mcf", "nButane", "xy_z_", "a.b_c", "C2_RF"]
     with pytest.raises(ValueError, match="'a b'.*'a/b'"):
         cleaned_names("t", ["a b", "a/b"])
+
+
+def test_decline_forecast_continues_the_curve(spark):
+    """Missing, null, zero and repeated months change nothing; a rising well and one with a single month get nulls."""
+    months = [(y, m) for y in (2022, 2023) for m in range(1, 13)]
+    end = lambda y, m: D(y + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)
+    falling = [("A", end(*ym), {4: None, 5: 0.0}.get(t, 900 * math.exp(-0.03 * t))) for t, ym in enumerate(months) if t != 7]
+    rising = [("B", end(*ym), 100.0 + t) for t, ym in enumerate(months)]
+    mon = spark.createDataFrame(
+        [*falling, *falling[10:], *rising, ("C", D(2023, 12, 1), 5.0)], "Aries_Prop_Num string, Prod_Dt date, Vol_Gas_Prod_Mcf double"
+    )
+    prop = spark.createDataFrame([("A", "N1 ", "R")], "PROPNUM string, BUDGET_NODE string, TYPE_CURVE_REGION string")
+    plan = [(D(2023, 12, 31), "Budget"), (D(2024, 1, 31), "Budget"), (D(2024, 2, 29), "Forecast"), (D(2024, 2, 29), "Budget"), (D(2024, 3, 31), "budget")]
+    fcube = spark.createDataFrame(plan, "ProductionMonthEndDate date, ScenarioName string")
+    got = {(r.PROPNUM, r.MON_END_DATE): (r.BUDGET_NODE, r.forecast_gas_mcf) for r in well_decline_forecast(prop, mon, fcube).collect()}
+    assert set(got) == {(w, d) for w in "ABC" for d in (D(2024, 1, 31), D(2024, 2, 29))}
+    for t, day in ((24, D(2024, 1, 31)), (25, D(2024, 2, 29))):
+        assert got["A", day] == ("N1 ", pytest.approx(900 * math.exp(-0.03 * t), rel=1e-6))
+        assert got["B", day] == got["C", day] == (None, None)

@@ -15,7 +15,7 @@ from wellspark.functions.dates import month_end, vintage_year
 from wellspark.functions.measures import MEASURE_COLUMNS
 from wellspark.operators import aggregates, columns, joins
 from wellspark.operators.sequence import ordered_scan
-from wellspark.plans import net_volumes, performance, recovery, reports
+from wellspark.plans import net_volumes, performance, recovery, reports, surveillance
 from wellspark.plans.options import Options
 from wellspark.sources.snapshot import snapshot_tables
 from wellspark.sources.storage import new_run_dir
@@ -384,6 +384,27 @@ def duplicate_daily_rows(spark: SparkSession, source: str) -> DataFrame:
     return reports.duplicate_daily_rows(read_table(spark, source, "daily"))
 
 
+def prior_period_adjustments(spark: SparkSession, source: str) -> DataFrame:
+    """Sales booked before and after each month's close."""
+    return surveillance.prior_period_adjustments(read_table(spark, source, "daily"))
+
+
+def production_downtime(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken runs of days on which a well did not produce."""
+    return surveillance.production_downtime(read_table(spark, source, "daily"))
+
+
+def suspect_daily_volumes(spark: SparkSession, source: str) -> DataFrame:
+    """Daily volumes far above the well's usual level."""
+    return surveillance.suspect_daily_volumes(read_table(spark, source, "daily"))
+
+
+def well_decline_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Each well's fitted decline over the plan's coming months."""
+    t = _tables(spark, source, "prop", "mon_prod", "fcube")
+    return surveillance.well_decline_forecast(t["prop"], t["mon_prod"], t["fcube"])
+
+
 # Catalog, snapshots, streams and refreshes ------------------------------------------------------
 
 

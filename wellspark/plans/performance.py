@@ -167,7 +167,7 @@ def decline_curve_fit(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:
     least squares of ln(gas) on months since the peak. A month with several rows
     counts once, with its largest volume. The fit is a handful of sums
     per well, so it is an ordinary partial aggregation. Output per well:
-    months used, initial rate ``qi_mcf`` (Mcf per month at the peak), nominal
+    months used, the peak's month end, initial rate ``qi_mcf`` (Mcf per month at the peak), nominal
     monthly decline ``decline_per_month``, effective annual decline and R².
     """
     month = F.year("Prod_Dt") * 12 + F.month("Prod_Dt")
@@ -181,11 +181,11 @@ def decline_curve_fit(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:
         F.max_by("MONTHS", F.struct(F.col("Vol_Gas_Prod_Mcf"), -F.col("MONTHS"))).alias("__peak")
     )
     pts = prod.join(peaks, "PROPNUM").where(F.col("MONTHS") >= F.col("__peak")).select(
-        "PROPNUM",
+        "PROPNUM", "__peak",
         (F.col("MONTHS") - F.col("__peak")).cast("double").alias("t"),
         F.log(F.col("Vol_Gas_Prod_Mcf")).alias("y"),
     )
-    s = pts.groupBy("PROPNUM").agg(
+    s = pts.groupBy("PROPNUM", "__peak").agg(
         F.count(F.lit(1)).alias("months_fitted"),
         F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
@@ -197,8 +197,9 @@ def decline_curve_fit(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:
     syy = F.col("syy") - F.col("sy") * F.col("sy") / n
     slope = F.try_divide(sxy, F.when(sxx > 0, sxx))
     intercept = (F.col("sy") - slope * F.col("st")) / n
+    peak_month = F.last_day(F.add_months(F.lit("0001-01-01").cast("date"), F.col("__peak") - 13))
     return s.select(
-        "PROPNUM", "TYPE_CURVE_REGION", "months_fitted",
+        "PROPNUM", "TYPE_CURVE_REGION", "months_fitted", peak_month.alias("peak_month"),
         F.exp(intercept).alias("qi_mcf"),
         (-slope).alias("decline_per_month"),
         (F.lit(1.0) - F.exp(slope * F.lit(12.0))).alias("annual_effective_decline"),
