@@ -157,6 +157,15 @@ def first_strings(passages: list[tuple[tuple, bytes]]) -> list[int]:
     return bits
 
 
+def _lone_passages(passages: DataFrame) -> DataFrame:
+    """``(doc_id, crc, start, strings)``: all strings of passages that are alone with their anchor.
+
+    The anchor's mark stands at another place in each string, so no two are equal.
+    """
+    every = F.expr(f"shiftleft(1L, length(passage) - {SHARING - 1}) - 1")
+    return passages.select("first.*", every.alias("strings"))
+
+
 def _sorted_groups(passages: DataFrame) -> DataFrame:
     """``(doc_id, crc, start, strings)``: strings that stand nowhere earlier, one anchor at a time."""
 
@@ -222,9 +231,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     repeated = stored(found.join(twice, "anchor", "left_semi").select(*_DOCUMENT, "start", "strings").distinct())
     passages = stored(_passages(docs, repeated))
-    large = passages.groupBy("anchor").count().where(F.col("count") > SORTED_PASSAGES).select("anchor")
-    first = _sorted_groups(passages.join(large, "anchor", "left_anti")).union(
-        _split_groups(passages.join(large, "anchor", "left_semi"))
+    sized = passages.join(passages.groupBy("anchor").agg(F.count("*").alias("size")), "anchor")
+    first = (
+        _lone_passages(sized.where("size = 1"))
+        .union(_sorted_groups(sized.where(F.col("size").between(2, SORTED_PASSAGES))))
+        .union(_split_groups(sized.where(F.col("size") > SORTED_PASSAGES)))
     )
     runs = stored(_per_document(repeated.union(first)))
 
