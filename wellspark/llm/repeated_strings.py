@@ -201,19 +201,17 @@ def _split_groups(passages: DataFrame) -> DataFrame:
     )
 
 
-def _strings_to_spans(runs: list[dict]) -> list[tuple[int, int]]:
+def _strings_to_spans(starts: np.ndarray, strings: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges covered by strings that are listed an odd number of times."""
-    starts: set[int] = set()
-    for run in runs:
-        bits = run["strings"]
-        starts ^= {run["start"] + at for at in range(SHARING) if bits >> at & 1}
-    spans: list[tuple[int, int]] = []
-    for start in sorted(starts):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], start + LENGTH
-        else:
-            spans.append((start, start + LENGTH))
-    return spans
+    order = np.argsort(starts)
+    starts = starts[order]
+    first = np.flatnonzero(np.diff(starts, prepend=-1))
+    odd = np.flatnonzero(np.unpackbits(np.bitwise_xor.reduceat(strings[order], first).view(np.uint8), bitorder="little"))
+    if not len(odd):
+        return []
+    at = starts[first][odd // 64] + odd % 64
+    gaps = np.flatnonzero(np.diff(at) > LENGTH)
+    return list(zip(at[[0, *(gaps + 1)]].tolist(), (at[[*gaps, -1]] + LENGTH).tolist(), strict=True))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -241,8 +239,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> dict:
         texts, removed, kept = utf8_texts(batch["text"]), [], []
-        for text, listed in zip(texts, batch["runs"].to_pylist(), strict=True):
-            spans = _strings_to_spans(listed or [])
+        for text, listed in zip(texts, batch["runs"], strict=True):
+            spans = _strings_to_spans(*(listed.values.field(c).to_numpy() for c in ("start", "strings"))) if listed.is_valid else []
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             removed.append([{"start": a, "end": b} for a, b in spans])
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
