@@ -206,3 +206,13 @@ def test_personal_data_and_revealing_terms(spark):
     clean = {x.doc_id: x.text for x in sanitize(_docs(spark, rows)).collect()}
     assert not any(re.search("|".join(people), text) for text in clean.values())
     assert hashlib.sha256(clean[50].encode()).digest() and "4111" not in clean[50]
+
+
+def test_revealing_names_far_from_the_address_and_without_it(spark):
+    r = random.Random(5)
+    filler = lambda n: " ".join("".join(r.choices("abcdefgh", k=4)) for _ in range(n))
+    rows = [(i, f"{filler(9)} zq.{i % 4}@mail.example {filler(60)} {'Zander Ottoline Bramwick Quill'.split()[i % 4]} {filler(9)}") for i in range(24)]
+    rows += [(50, "Yesterday Zander left."), (51, "Nobody left.")] + [(100 + i, filler(40)) for i in range(100)]
+    clean = {x.doc_id: x.text for x in sanitize(_docs(spark, rows)).collect()}
+    assert clean[50] == "Yesterday <term> left." and clean[51] == "Nobody left."
+    assert not any(re.search("Zander|Ottoline|Bramwick|Quill", text) for text in clean.values())
