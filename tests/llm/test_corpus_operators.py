@@ -216,3 +216,15 @@ def test_revealing_names_far_from_the_address_and_without_it(spark):
     clean = {x.doc_id: x.text for x in sanitize(_docs(spark, rows)).collect()}
     assert clean[50] == "Yesterday <term> left." and clean[51] == "Nobody left."
     assert not any(re.search("Zander|Ottoline|Bramwick|Quill", text) for text in clean.values())
+
+
+def _questions_found(spark, questions, docs):
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(x.doc_id, x.item_id): x.changed for x in find_questions(_docs(spark, docs), benchmark).collect()}
+
+
+def test_copies_with_one_inconsistent_name(spark):
+    question = "Every morning Tom walks to the old mill by the river and counts the ducks on the water before Tom goes back"
+    short = "The boy saw The dog and ran off with 7 bones"
+    docs = [(1, question.replace("Tom goes", "Ann goes")), (2, short.replace("saw The", "saw the").replace("7", "9")), (3, short.replace("The dog", "Her dog"))]
+    assert _questions_found(spark, [question, short], docs) == {(1, 0): True}

@@ -5,9 +5,9 @@ Every window of a question is looked for at its longest ordinary word: the
 corpus's words are joined to these anchor words, and only around a hit is the
 document's own window made into a template and compared (a window with the same
 words in any case always matches). Windows that agree on
-where the question starts count together, if each slot value of the question
-stands for one value throughout the document's copy. All of it is column
-expressions and joins.
+where the question starts count together. If too few of them match word for
+word, each slot value of the question must stand for one value throughout the
+document's copy. All of it is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -92,27 +92,34 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     first = F.col("at") - F.col("anchor_at")
     window = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.size("question"))
     second = F.col("second").isNull() | (F.lower(F.get("words", first + F.col("second_at"))) == F.col("second"))
-    alike = (F.lower(F.array_join(window, " ")) == F.col("literal")) | (template(window) == F.col("template"))
+    literal = F.lower(F.array_join(window, " ")) == F.col("literal")
+    alike = literal | (template(window) == F.col("template"))
     hits = (
         spoken.join(F.broadcast(questions) if small else questions, F.lower("word") == F.col("anchor"))
         .where((first >= 0) & second & alike)
-        .select("doc_id", "item_id", "needed", "place", (first - F.col("place")).alias("start_word"), "question", window.alias("found"))
+        .select("doc_id", "item_id", "needed", "place", (first - F.col("place")).alias("start_word"), "question", window.alias("found"), literal.alias("literal"))
     )
     hits = checkpointed(hits)
     found = ["doc_id", "item_id", "start_word"]
-    counts = hits.groupBy(*found).agg(F.count_distinct("place").alias("n_windows"), F.first("needed").alias("needed"))
+    places = hits.groupBy(*found, "place").agg(F.max("literal").alias("literal"), F.first("needed").alias("needed"))
+    counts = places.groupBy(*found).agg(
+        F.count("*").alias("n_windows"), F.count_if("literal").alias("n_literal"), F.first("needed").alias("needed")
+    )
     values = hits.select(*found, F.explode(F.arrays_zip("question", "found")).alias("pair")).where(
         template(F.array("pair.question")).startswith("<")
     )
     slots = (
-        values.groupBy(*found, F.col("pair.question").alias("slot"))
-        .agg(F.min("pair.found").alias("low"), F.max("pair.found").alias("high"))
+        values.groupBy(*found, F.lower("pair.question").alias("slot"))
+        .agg(F.min(F.lower("pair.found")).alias("low"), F.max(F.lower("pair.found")).alias("high"))
         .groupBy(*found)
-        .agg(F.max(F.col("low") != F.col("high")).alias("mixed"), F.max(F.lower("low") != F.lower("slot")).alias("changed"))
+        .agg(
+            F.max(F.col("low") != F.col("high")).alias("mixed"),
+            F.max((F.col("low") != F.col("slot")) | (F.col("high") != F.col("slot"))).alias("changed"),
+        )
     )
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in found]
     return (
         counts.alias("a").where("n_windows >= needed").join(slots.alias("b"), same, "left")
-        .where(~F.coalesce("mixed", F.lit(False)))
+        .where((F.col("n_literal") >= F.col("needed")) | ~F.coalesce("mixed", F.lit(False)))
         .select(*[f"a.{c}" for c in found], "n_windows", F.coalesce("changed", F.lit(False)).alias("changed"))
     )
