@@ -228,3 +228,12 @@ def test_copies_with_one_inconsistent_name(spark):
     short = "The boy saw The dog and ran off with 7 bones"
     docs = [(1, question.replace("Tom goes", "Ann goes")), (2, short.replace("saw The", "saw the").replace("7", "9")), (3, short.replace("The dog", "Her dog"))]
     assert _questions_found(spark, [question, short], docs) == {(1, 0): True}
+
+
+def test_questions_without_ordinary_words_and_short_ones(spark):
+    questions = [
+        "WHAT IS THE TALLEST TOWER IN THE OLD TOWN OF PRAGUE TODAY", "2 4 8 16 32 64 128", "水的沸点是多少？", "Who was Ovid?", "?",
+        "Alice Bob Carol Dave Erin Frank Grace Heidi sat beside Ivan Judy Mallory",
+    ]
+    docs = [(i, f"so: {question} and more") for i, question in enumerate(questions)] + [(9, "3 4 8 16 32 64 128. Who was Homer?")]
+    assert _questions_found(spark, questions, docs) == {(i, i): False for i in (0, 1, 2, 3, 5)}

@@ -4,8 +4,9 @@ Numbers, names and units are slots of a template; all other words must match.
 Every window of a question is looked for at its longest ordinary word: the
 corpus's words are joined to these anchor words, and only around a hit is the
 document's own window made into a template and compared (a window with the same
-words in any case always matches). Windows that agree on
-where the question starts count together. If too few of them match word for
+words in any case always matches). Windows without an ordinary word, and short
+questions as a whole, are looked for at their longest word and must match word
+for word. Windows that agree on where the question starts count together. If too few of them match word for
 word, each slot value of the question must stand for one value throughout the
 document's copy. All of it is column expressions and joins.
 """
@@ -20,7 +21,7 @@ from wellspark.sources.storage import checkpointed
 WINDOW = 8
 #: Windows of a question that must be found, or all of them if it has fewer: 13 words in a row.
 MIN_WINDOWS = 6
-#: Questions with fewer words are not looked for.
+#: Questions with fewer words must match word for word.
 MIN_WORDS = 5
 UNITS = (
     "mm cm km kg mg ml lb lbs oz ft mph kmh kwh mcf bbl usd eur gbp inch inches foot feet yard yards mile miles metre metres"
@@ -53,24 +54,29 @@ def template(window: Column) -> Column:
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
-    """One row per window of each question: its place, words, template and two longest ordinary words."""
-    items = benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") >= MIN_WORDS)
+    """One row per window of each question: its place, words, template and the two words it is looked for at.
+
+    The template is null where only the same words match.
+    """
+    items = benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("words")).where(F.col("words")[0] != "")
     last = F.greatest(F.size("words") - WINDOW, F.lit(0))
     windows = items.select(
         "item_id", F.least(last + 1, F.lit(MIN_WINDOWS)).alias("needed"), F.explode(F.sequence(F.lit(0), last)).alias("place"), "words"
     ).withColumn("words", F.slice("words", F.col("place") + 1, WINDOW))
-    ordinary = F.filter(
-        F.transform("words", lambda word, at: F.struct(F.length(word).alias("length"), at.alias("at"), word.alias("word"))),
-        lambda x: ~template(F.array(x["word"])).startswith("<"),
-    )
+    every = F.transform("words", lambda word, at: F.struct(F.length(word).alias("length"), at.alias("at"), word.alias("word")))
+    ordinary = F.filter(every, lambda x: ~template(F.array(x["word"])).startswith("<"))
+    slotted = (F.size("words") >= MIN_WORDS) & (F.size("ordinary") > 0)
     return (
-        windows.withColumns({"ordinary": F.sort_array(ordinary, asc=False), "template": template(F.col("words"))})
-        .where(F.size("ordinary") > 0)
+        windows.withColumn("ordinary", ordinary)
+        .withColumns({
+            "template": F.when(slotted, template(F.col("words"))),
+            "anchors": F.sort_array(F.when(slotted, F.col("ordinary")).otherwise(every), asc=False),
+        })
         .select(
             "item_id", "needed", "place", F.col("words").alias("question"), "template",
             F.lower(F.array_join("words", " ")).alias("literal"),
-            F.col("ordinary")[0]["at"].alias("anchor_at"), F.lower(F.col("ordinary")[0]["word"]).alias("anchor"),
-            F.get("ordinary", F.lit(1))["at"].alias("second_at"), F.lower(F.get("ordinary", F.lit(1))["word"]).alias("second"),
+            F.col("anchors")[0]["at"].alias("anchor_at"), F.lower(F.col("anchors")[0]["word"]).alias("anchor"),
+            F.get("anchors", F.lit(1))["at"].alias("second_at"), F.lower(F.get("anchors", F.lit(1))["word"]).alias("second"),
         )
     )
 
@@ -81,8 +87,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start_word`` is where the question's first word stands or would stand,
     ``n_windows`` how many of its windows were found from there, and ``changed``
     whether a number, name or unit differs from the question's. Null texts hold
-    nothing; questions without an ordinary word or of fewer than ``MIN_WORDS``
-    words are not looked for. Rows that share a doc_id count as one document.
+    nothing, and questions without a word are in no document. Rows that share a
+    doc_id count as one document.
     """
     questions = checkpointed(question_windows(benchmark))
     small = questions.count() <= BROADCAST_WINDOWS
@@ -93,7 +99,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.size("question"))
     second = F.col("second").isNull() | (F.lower(F.get("words", first + F.col("second_at"))) == F.col("second"))
     literal = F.lower(F.array_join(window, " ")) == F.col("literal")
-    alike = literal | (template(window) == F.col("template"))
+    alike = literal | F.coalesce(template(window) == F.col("template"), F.lit(False))
     hits = (
         spoken.join(F.broadcast(questions) if small else questions, F.lower("word") == F.col("anchor"))
         .where((first >= 0) & second & alike)
