@@ -237,3 +237,13 @@ def test_questions_without_ordinary_words_and_short_ones(spark):
     ]
     docs = [(i, f"so: {question} and more") for i, question in enumerate(questions)] + [(9, "3 4 8 16 32 64 128. Who was Homer?")]
     assert _questions_found(spark, questions, docs) == {(i, i): False for i in (0, 1, 2, 3, 5)}
+
+
+def test_questions_with_longer_and_shorter_names(spark):
+    question = "Last week Tom went from Paris to the coast with 3 friends and Tom paid for New York Pizza"
+    other = question.replace("Tom", "Mary Ann").replace("Paris", "New York").replace("New York Pizza", "Bread")
+    mixed = other.replace("and Mary Ann", "and Peter")
+    docs = [(1, f"Intro. {question}. End"), (2, f"Intro. {other}. End"), (3, mixed)]
+    assert _questions_found(spark, [question], docs) == {(1, 0): False, (2, 0): True}
+    benchmark = spark.createDataFrame([("q", question)], "item_id string, text string")
+    assert [(x.doc_id, x.start_word) for x in find_questions(_docs(spark, docs), benchmark).orderBy("doc_id").collect()] == [(1, 1), (2, 1)]
