@@ -247,3 +247,14 @@ def test_questions_with_longer_and_shorter_names(spark):
     assert _questions_found(spark, [question], docs) == {(1, 0): False, (2, 0): True}
     benchmark = spark.createDataFrame([("q", question)], "item_id string, text string")
     assert [(x.doc_id, x.start_word) for x in find_questions(_docs(spark, docs), benchmark).orderBy("doc_id").collect()] == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("copies", [False, True])
+def test_quality_of_a_source_with_a_third_of_junk(spark, copies):
+    r = random.Random(3)
+    vocabulary = ["".join(r.choices("abcdefghij", k=r.randint(2, 9))) for _ in range(500)]
+    page = lambda: " ".join(r.choices(vocabulary, k=120))
+    junk = [" ".join(w + "#$%&|"[: r.randint(2, 5)] for w in page().split()) for _ in range(100)]
+    rows = [(i, page(), "en", "web") for i in range(200)] + [(1000 + i, junk[0 if copies else i], "en", "web") for i in range(100)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {x.doc_id for x in got if x.kept} == set(range(200))

@@ -2,9 +2,10 @@
 
 Each document becomes a vector of transformed text statistics. For every
 language and source, a minimum-covariance-determinant estimate gives the mean
-and covariance of the bulk of its documents: starting from medians, each
-concentration step keeps the share of documents nearest to the current centre
-and estimates both anew. Documents at a large Mahalanobis distance are rejected.
+and covariance of the bulk of its documents: starting from medians and median
+absolute deviations, each concentration step keeps the half of the documents
+nearest to the current centre and estimates both anew, so junk may be a large
+part of a source without passing for its bulk. Documents at a large Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from wellspark.llm.text_statistics import text_statistics
 from wellspark.sources.storage import checkpointed
 
 #: Share of a group's documents that the estimate rests on.
-SUPPORT = 0.75
-#: Makes the covariance of the nearest 75 % of a normal sample in five dimensions that of the whole.
-CONSISTENCY = 1.5
+SUPPORT = 0.5
+#: Makes the covariance of the nearest half of a normal sample in five dimensions that of the whole.
+CONSISTENCY = 1.914
 STEPS = 4
 #: A chi-square variable with five degrees of freedom exceeds this once in a million.
 MAX_DISTANCE = 35.9
@@ -97,13 +98,15 @@ def _estimates(moments: DataFrame, floors: list[float], consistency: float) -> D
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Centre and inverse covariance of the bulk of each group's documents."""
     names, floors = list(_features()), [floor for _, floor in _features().values()]
-    quartiles = rows.groupBy("group").agg(
-        F.count("*").alias("size"), *[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names]
+    medians = checkpointed(rows.groupBy("group").agg(F.array(*[F.percentile_approx(n, 0.5) for n in names]).alias("centre")))
+    deviations = _with_groups(rows, medians).groupBy("group").agg(
+        F.count("*").alias("size"), F.first("centre").alias("centre"),
+        *[F.percentile_approx(F.abs(F.col(n) - F.col("centre")[i]), 0.5).alias(n) for i, n in enumerate(names)],
     )
-    spread = [F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) for n in names]
-    start = quartiles.select(
-        "group", "size",
-        F.array(*[F.col(n)[1] for n in names]).alias("centre"),
+    # 1.4826 median absolute deviations are the standard deviation of a normal sample.
+    spread = [F.pow(1.4826 * F.col(n), 2) for n in names]
+    start = deviations.select(
+        "group", "size", "centre",
         F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(len(names)) for j in range(len(names))]).alias("covariance"),
     )
     groups = _estimates(start, floors, 1.0)
