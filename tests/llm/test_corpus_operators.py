@@ -258,3 +258,17 @@ def test_quality_of_a_source_with_a_third_of_junk(spark, copies):
     rows = [(i, page(), "en", "web") for i in range(200)] + [(1000 + i, junk[0 if copies else i], "en", "web") for i in range(100)]
     got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
     assert {x.doc_id for x in got if x.kept} == set(range(200))
+
+
+def test_secrets_beside_placeholders(spark):
+    """The keys are made up for the test."""
+    r = random.Random(2)
+    key = "q7Zp2LxV9mTr4KdW8sYb3NcF"
+    run = lambda n: "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwyz0123456789+/", k=n))
+    long = f"{run(400)}xXxX{run(400)}"
+    texts = [f"set sample_key={key} here", f"see example/{key} here", f"got {long} here"]
+    harmless = ["use abcdefghijklmnopqrstuvwxyz0123456789 here", "use EXAMPLE7Zp2LxV9mTr4KdW8sYb3 here", "use sample1/some-words-and-names here"]
+    clean = {x.doc_id: x.text for x in redact(_docs(spark, list(enumerate(texts + harmless)))).collect()}
+    assert key not in clean[0] + clean[1] and clean[0].endswith("<secret> here") and clean[1].endswith("<secret> here")
+    assert clean[2] == "got <secret> here"
+    assert [clean[i] for i in (3, 4, 5)] == harmless

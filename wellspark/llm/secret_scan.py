@@ -3,8 +3,8 @@
 Known forms are password and token assignments, access keys and long hexadecimal
 strings. Besides these, every long run of key-like characters is scanned with a
 sliding window. The window's Shannon entropy is kept by counting only the
-character that leaves and the one that enters. What reads like words, a UUID or
-a placeholder is left alone. All of it is column expressions.
+character that leaves and the one that enters. What reads like words or a UUID
+is left alone, and so is a placeholder, but not what stands beside it. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -32,13 +32,15 @@ WINDOW = 20
 #: A random window of 20 characters has about 3.3 bits in hexadecimal and 4.1 in base 64.
 CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9A-Fa-f]+$", 2.8), (r"", 3.7))
 #: Candidates of these forms are not secrets: without both letters and digits, UUIDs,
-#: words or numbers joined by signs, and placeholders.
+#: words or numbers joined by signs.
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$"
     r"|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
     r"|^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)?([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)+$"
-    r"|(?i:example|sample|dummy|placeholder|changeme|xxxx|12345678|abcdefgh)"
 )
+#: Words that show a placeholder, and how far one reaches: up to a sign, but no further than a usual key.
+PLACEHOLDER_WORDS = r"(?i:example|sample|dummy|placeholder|changeme|xxxx|12345678|abcdefgh)"
+PLACEHOLDER = rf"[A-Za-z0-9]{{0,40}}{PLACEHOLDER_WORDS}[A-Za-z0-9]{{0,40}}"
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -65,6 +67,13 @@ def _spans(text: Column, kind: str) -> Column:
     )
 
 
+def _without_placeholders(value: Column) -> Column:
+    """A candidate with zeros in place of its placeholders, so that positions stay."""
+    found = F.regexp_extract_all(value, F.lit(PLACEHOLDER), F.lit(0))
+    zeros = lambda gap, placeholder: F.concat(gap, F.repeat(F.lit("0"), F.coalesce(F.length(placeholder), F.lit(0))))
+    return F.when(value.rlike(PLACEHOLDER_WORDS), F.array_join(F.zip_with(F.split(value, PLACEHOLDER, -1), found, zeros), "")).otherwise(value)
+
+
 def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
@@ -107,7 +116,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     value = lambda span: F.regexp_extract(span["value"], ASSIGNMENT, 2)
     assigned = F.filter(_spans(text, "assign"), lambda span: F.length(value(span)) >= MIN_VALUE)
-    candidates = F.filter(_spans(text, "entropy"), lambda span: ~span["value"].rlike(ALLOWED))
+    unlike_words = lambda spans: F.filter(spans, lambda span: ~span["value"].rlike(ALLOWED))
+    candidates = unlike_words(F.transform(
+        unlike_words(_spans(text, "entropy")), lambda span: span.withField("value", _without_placeholders(span["value"]))
+    ))
     ranges = F.transform(candidates, lambda span: F.struct(span.alias("span"), _hot_range(span["value"]).alias("hot")))
     hot = F.transform(
         F.filter(ranges, lambda x: x["hot"]["start"].isNotNull()),
