@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from wellspark import jobs
 from wellspark.functions.dates import month_end, vintage_year
 from wellspark.functions.measures import lateral_normalized, net_volume_measures, recovery_ratio
 from wellspark.operators.aggregates import mean_recovery, monthly_gas_quality, monthly_volumes
@@ -219,3 +220,26 @@ def test_decline_forecast_continues_the_curve(spark):
     for t, day in ((24, D(2024, 1, 31)), (25, D(2024, 2, 29))):
         assert got["A", day] == ("N1 ", pytest.approx(900 * math.exp(-0.03 * t), rel=1e-6))
         assert got["B", day] == got["C", day] == (None, None)
+
+
+def test_selected_columns_of_every_table(spark, small):
+    got = jobs.select_columns(spark, small)
+    for name, column in {"prop": "EFF_LAT", "daily": "Vol_Gas_Sales_Mcf", "interest": "NetRevenueInterest", "gas": "Ethane_C2_Dry",
+                         "cond": "API_Gravity_Separator_Liquid", "fcube": "NetSalesGasMCF"}.items():
+        stored = spark.read.parquet(f"{small}/{name}.parquet").agg(F.count("*"), F.sum(column)).first()
+        assert tuple(got.where(F.col("table") == name).agg(F.count("*"), F.sum(column)).first()) == pytest.approx(tuple(stored))
+    assert not {"ZONE", "REGION9", "Sample_ID", "Record_Updated"} & set(got.columns)
+
+
+def test_derived_columns_of_every_table(spark, small):
+    rows = jobs.derive_columns(spark, small).collect()
+    assert {r.table for r in rows} == {"prop", "daily", "mon_prod", "gas"}
+    for r in rows:
+        if r.table == "gas":
+            parts = [r.Ethane_C2_Dry, r.Propane_C3_Dry, r.Isobutane_iC4_Dry, r.n_Butane_nC4_Dry, r.Isopentane_iC5_Dry, r.n_Pentane_nC5_Dry, r.Hexanes_Plus_C6Plus_Dry]
+            assert r.NGLYield == (None if None in parts else pytest.approx(sum(parts) / 42 * 1000, nan_ok=True))
+        elif r.table == "prop":
+            assert r.VINTAGE is None or r.VINTAGE in str(r.FIRST_PROD)
+        else:
+            gas, oil = r.Vol_Gas_Prod_Mcf, r.Vol_Oil_Prod_Bbl
+            assert r.prod == 1 and r.GOR_Mcf_per_Bbl == (pytest.approx(gas / oil) if gas and gas > 0 and oil else None)

@@ -7,10 +7,12 @@ collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.components import QUALITY_COLUMNS
+from wellspark.functions.components import GALLONS_PER_BBL, GAS_COLUMNS, HEATING_VALUE, MCF_PER_MMCF, QUALITY_COLUMNS
 from wellspark.functions.dates import month_end, vintage_year
 from wellspark.functions.measures import MEASURE_COLUMNS
 from wellspark.operators import aggregates, columns, joins
@@ -290,22 +292,50 @@ def filter_scenarios(spark: SparkSession, source: str) -> DataFrame:
     return columns.filter_scenarios(read_table(spark, source, "fcube"))
 
 
+def _stacked(parts: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several tables, each with its table's name; columns that a table lacks are null."""
+    named = [df.select(F.lit(name).alias("table"), "*") for name, df in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def select_columns(spark: SparkSession, source: str) -> DataFrame:
-    """The well master cut to the attributes the net-volume jobs carry."""
-    return columns.select_columns(read_table(spark, source, "prop"), joins.WELL_COLUMNS)
+    """Every input of the net-volume jobs cut to the columns they carry, one table after the other."""
+    wanted = {
+        "prop": joins.WELL_COLUMNS,
+        "daily": ("Aries_Prop_Num", "Prod_Dt", *columns.GROSS_VOLUME_NAMES),
+        "interest": ("WellCompletionEKey", "NetRevenueInterest", "GrossWorkingInterest"),
+        "gas": ("SampleDate", "WellCompletionEKey", *GAS_COLUMNS.values(), HEATING_VALUE),
+        "cond": ("WellCompletionEKey", "SampleDate", "Shrinkage_Factor_Stock_Tank_Liquid", "API_Gravity_Separator_Liquid"),
+        "fcube": columns.PLAN_COLUMNS,
+    }
+    t = _tables(spark, source, *wanted)
+    return _stacked({name: columns.select_columns(t[name], names) for name, names in wanted.items()})
 
 
 def derive_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Daily rows with month end, a producing flag and a gas-oil ratio, each seeing the last."""
-    daily = read_table(spark, source, "daily")
-    return columns.derive_columns(
-        daily,
-        [
-            {"MON_END_DATE": month_end("Prod_Dt"), "prod": F.lit(1).cast("long")},
-            {"producing": F.col("Vol_Gas_Prod_Mcf") > 0},
-            {"GOR_Mcf_per_Bbl": F.when(F.col("producing"), F.try_divide("Vol_Gas_Prod_Mcf", "Vol_Oil_Prod_Bbl"))},
+    """Wells, production and gas samples with the columns derived from each, later ones seeing earlier ones.
+
+    Wells get their vintage; daily and monthly production a month end, a
+    producing flag and a gas-oil ratio; gas samples a month end, their liquid
+    content and its yield.
+    """
+    t = _tables(spark, source, "prop", "daily", "mon_prod", "gas")
+    production = [
+        {"MON_END_DATE": month_end("Prod_Dt"), "prod": F.lit(1).cast("long")},
+        {"producing": F.col("Vol_Gas_Prod_Mcf") > 0},
+        {"GOR_Mcf_per_Bbl": F.when(F.col("producing"), F.try_divide("Vol_Gas_Prod_Mcf", "Vol_Oil_Prod_Bbl"))},
+    ]
+    liquids = [F.col(c) for c in GAS_COLUMNS.values()]
+    stages = {
+        "prop": [{"VINTAGE": vintage_year("FIRST_PROD", t["prop"].schema["FIRST_PROD"].dataType)}],
+        "daily": production,
+        "mon_prod": production,
+        "gas": [
+            {"DATE": month_end("SampleDate"), "GPM": sum(liquids[1:], liquids[0])},
+            {"NGLYield": F.col("GPM") / GALLONS_PER_BBL * MCF_PER_MMCF},
         ],
-    )
+    }
+    return _stacked({name: columns.derive_columns(t[name], steps) for name, steps in stages.items()})
 
 
 def sort_series(spark: SparkSession, source: str) -> DataFrame:
