@@ -24,6 +24,7 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
+from wellspark.llm.turn_repair import repair_conversations
 
 #: The id that ends each packed document.
 END_ID = 1
@@ -85,6 +86,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return map_batches(format_conversations(turns), make, f"conv_id {dict(turns.dtypes)['conv_id']}, {schema}")
 
 
+def repaired_digests(turns: DataFrame) -> DataFrame:
+    """Faults and edits of every conversation, with a digest of its repaired turns."""
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.array_join(said, "\n").cast("binary"), 256)).drop("turns")
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed of every document because it stands earlier in the corpus."""
     found = remove_repeats(table(spark, folder, "documents"))
