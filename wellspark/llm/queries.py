@@ -24,7 +24,9 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
+from wellspark.llm.token_files import read_token_files, tokenized, write_token_files
 from wellspark.llm.turn_repair import repair_conversations
+from wellspark.sources.storage import new_run_dir
 
 #: The id that ends each packed document.
 END_ID = 1
@@ -109,6 +111,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids to token files and read them back: place, length and checksum of each."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID), path)
+    found = read_token_files(spark, path)
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, as counts, a digest of the known forms, and spans."""
     found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
