@@ -25,12 +25,12 @@ def test_coding_round_trip():
 @pytest.mark.parametrize("block", [1 << 18, 5])
 def test_files_hold_every_id_in_order(spark, block):
     r = random.Random(block)
-    said = ["The rig's", "it's", "ΟΔΟΣ\u00a0x", "e\u0301 \u0301a", "<|endoftext|>", "a<|startoftext|>b", "12 \t\r\n", "\v\f", "東京\u3000タワー", "É𝄞!?", "𝄞"]
+    said = ["The rig's", "it's", "ΟΔΟΣ\u00a0x", "e\u0301 \u0301a", "<|endoftext|>", "a<|startoftext|>b", "L'été, ÀÿSS.", "x..", "12 \t\r\n", "\v\f", "東京\u3000タワー", "É𝄞!?", "𝄞"]
     rows = [(i, " ".join(r.choices(said, k=r.randint(0, 9)))) for i in r.sample(range(-50, 400), 300)]
     rows += [(None, "no id"), (500, None), (501, ""), (501, "twice"), (501, "twice"), (502, "long " * 50_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"ids": F.lit(1), "start": F.lit("a")})
     path = new_run_dir(spark, "token-files-test")
-    write_token_files(tokenized(docs.repartition(5), WORDS, 1), path, block)
+    write_token_files(tokenized(docs.repartition(5), WORDS, 1, "<u2"), path, "<u2", block)
     got = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
     names = [row.doc_id for row in got]
     assert names == sorted((i for i, _ in rows), key=lambda i: (i is not None, i or 0))

@@ -114,7 +114,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's ids to token files and read them back: place, length and checksum of each."""
     path = new_run_dir(spark, "token-files")
-    write_token_files(tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID), path)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(tokenized(table(spark, folder, "documents"), tokenizer, END_ID, "<u2"), path, "<u2")
     found = read_token_files(spark, path)
     n_tokens = (F.length("ids") / 4).cast("long")
     return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -94,8 +95,8 @@ class TokenFile(WriterCommitMessage, InputPartition):
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str, block_ids: int):
-        self.path, self.block_ids = path, block_ids
+    def __init__(self, path: str, kind: str, block_ids: int):
+        self.path, self.kind, self.block_ids = path, kind, block_ids
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> TokenFile:
         by_rank = np.frombuffer(_read(f"{self.path}/ids_by_rank"), "<u4")
@@ -118,7 +119,7 @@ class _Writer(DataSourceArrowWriter):
             for batch in iterator:
                 for name, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                     names.append(name)
-                    texts.append(np.frombuffer(ids, "<u4"))
+                    texts.append(np.frombuffer(ids, self.kind))
                     held += len(texts[-1])
                     if held >= self.block_ids:
                         flush()
@@ -179,7 +180,14 @@ class TokenFiles(DataSource):
         return _Reader(self.options["path"])
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
-        return _Writer(self.options["path"], int(self.options["blockids"]))
+        return _Writer(self.options["path"], self.options["kind"], int(self.options["blockids"]))
+
+
+#: A common kind of word, which lower case and composed characters leave in one piece, and a sign behind it.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Characters that stand for the bytes 0 to 255 in byte-level vocabularies: the printable ones for themselves.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: b if b in PRINTABLE else 256 + sum(o not in PRINTABLE for o in range(b)) for b in range(256)}
 
 
 @cache
@@ -190,11 +198,31 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+def _word_ids(definition: str, words: list[str]) -> list[list[int]]:
+    """Ids of every word; plain ones go straight to the vocabulary's merges."""
+    tokenizer = _tokenizer(definition)
+    merge, signs = tokenizer.model.tokenize, {"": []}
+    found, others = [], []
+    for word in words:
+        plain = PLAIN.fullmatch(word)
+        if not plain:
+            others.append(len(found))
+            found.append([])
+            continue
+        letters, sign = plain.groups()
+        if sign not in signs:
+            signs[sign] = [t.id for t in merge(sign)]
+        found.append([t.id for t in merge(letters.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS))] + signs[sign])
+    for i, encoded in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
+        found[i] = encoded.ids
+    return found
+
+
 def token_ids(definition: str, texts: pa.Array) -> list[np.ndarray]:
-    """Ids of every text, for a tokenizer that drops white space; each distinct word is encoded once."""
+    """Ids of every text; each distinct word is encoded once."""
     words = pc.split_pattern_regex(texts.cast(pa.large_string()), r"[ \t\n\r]+")
     distinct = words.flatten().dictionary_encode()
-    encoded = [e.ids for e in _tokenizer(definition).encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+    encoded = _word_ids(definition, distinct.dictionary.to_pylist())
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     firsts = np.cumsum(sizes) - sizes
     every = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
@@ -207,28 +235,33 @@ def token_ids(definition: str, texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)`` of all texts of ``docs(doc_id, text)``; ``ids`` are unsigned 32-bit and end with ``end_id``.
+def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """``(doc_id, ids)`` of all texts of ``docs(doc_id, text)``; each ends with ``end_id``.
 
-    ``tokenizer_file`` defines a tokenizer that drops white space. A null text has the end id only.
+    ``tokenizer_file`` defines a byte-level tokenizer that drops white space,
+    lower-cases, composes characters and splits letters from signs. ``kind`` is
+    the numpy type that ``ids`` holds, which must have room for its vocabulary. A
+    null text has the end id only.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    if _tokenizer(definition).get_vocab_size() > np.iinfo(kind).max:
+        raise ValueError(f"{tokenizer_file} has more ids than {kind} holds")
 
     def make(batch: pa.RecordBatch) -> dict:
         texts = token_ids(definition, pc.fill_null(batch["text"], ""))
-        return {"doc_id": batch["doc_id"], "ids": pa.array([np.append(t, end_id).astype("<u4").tobytes() for t in texts], pa.binary())}
+        return {"doc_id": batch["doc_id"], "ids": pa.array([np.append(t, end_id).astype(kind).tobytes() for t in texts], pa.binary())}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), make, "doc_id long, ids binary")
 
 
-def _counts(tokens: DataFrame) -> DataFrame:
+def _counts(tokens: DataFrame, kind: str) -> DataFrame:
     """``(id, count)``; every task sends each id once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
@@ -237,21 +270,21 @@ def _counts(tokens: DataFrame) -> DataFrame:
     return tokens.select("ids").mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def write_token_files(tokens: DataFrame, path: str, block_ids: int = BLOCK_IDS) -> None:
-    """Write ``tokens(doc_id, ids)`` to a new folder of token files, in ascending order of doc_id.
+def write_token_files(tokens: DataFrame, path: str, kind: str = "<u4", block_ids: int = BLOCK_IDS) -> None:
+    """Write ``tokens(doc_id, ids)``, ids being of the numpy type ``kind``, in ascending order of doc_id.
 
     Null doc_ids come first; rows that share one are ordered by a hash of their
-    ids. An empty table gives a folder without documents. ``path`` is a folder
-    on storage that all executors share. The ranks of all ids pass through the
+    ids. An empty table gives a folder without documents. ``path`` is a new
+    folder on storage that all executors share. The ranks of all ids pass through the
     driver, which a vocabulary bounds.
     """
     tokens = stored(tokens)
-    by_rank = [row.id for row in _counts(tokens).orderBy(F.desc("count"), "id").select("id").collect()]
+    by_rank = [row.id for row in _counts(tokens, kind).orderBy(F.desc("count"), "id").select("id").collect()]
     _write(f"{path}/ids_by_rank", np.array(by_rank, "<u4").tobytes())
     tokens.sparkSession.dataSource.register(TokenFiles)
     order = ["doc_id", F.xxhash64("ids")]
     ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.format("token_files").option("blockids", block_ids).mode("append").save(path)
+    ordered.write.format("token_files").option("kind", kind).option("blockids", block_ids).mode("append").save(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
