@@ -24,9 +24,10 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
+from wellspark.llm.token_alignment import align_tokens, link_counts, link_sums
 from wellspark.llm.token_files import read_token_files, tokenized, write_token_files
 from wellspark.llm.turn_repair import repair_conversations
-from wellspark.sources.storage import new_run_dir
+from wellspark.sources.storage import new_run_dir, stored
 
 #: The id that ends each packed document.
 END_ID = 1
@@ -121,6 +122,20 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how common their links are in all of them."""
+    vocabularies = tokenizer_ranks(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = stored(align_tokens(table(spark, folder, "documents"), *vocabularies))
+    sums = link_sums(aligned, stored(link_counts(aligned, *vocabularies)), *vocabularies)
+    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
+    listed = F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ",")))
+    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(listed, ";").cast("binary"), 256)).otherwise("")
+    found = aligned.select(
+        "row", "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256")
+    )
+    return found.join(sums, "row").drop("row")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, as counts, a digest of the known forms, and spans."""
     found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
