@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,16 +37,22 @@ def _tokens(text):
     return ranged
 
 
+def _cut(row):
+    """The groups of a row as pairs of id lists."""
+    a, b = iter(row.a), iter(row.b)
+    return [(list(islice(a, n)), list(islice(b, m))) for n, m in zip(row.a_sizes, row.b_sizes, strict=True)]
+
+
 @pytest.mark.parametrize("sent", [1 << 21, 40])
 def test_alignment_equals_all_pairs(spark, monkeypatch, sent):
     monkeypatch.setattr(token_alignment, "PAIRS_SENT", sent)
     r = random.Random(sent)
     said = ["the well", " 12.5 Mcf", "\t\n", "é𝄞", "<|endoftext|>", "<s>", "Förderung", "  ", "▁", "東京", "ungen,", "\x00", " "]
     rows = [(i, "".join(r.choices(said, k=r.randint(1, 6)))) for i in range(60)] + [(None, "no id"), (7, "again"), (7, "again"), (90, None), (91, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row": F.lit("a"), "groups": F.lit(1)})
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row": F.lit("a"), "a": F.lit(1)})
     aligned = stored(align_tokens(docs.repartition(3), *FILES))
     sums = link_sums(aligned, stored(link_counts(aligned, *FILES)), *FILES)
-    got = sorted((repr((x.doc_id, [(g.a, g.b) for g in x.groups])), x.n_links, x.n_best, x.count_sum) for x in aligned.join(sums, "row").collect())
+    got = sorted((repr((x.doc_id, _cut(x))), x.n_links, x.n_best, x.count_sum) for x in aligned.join(sums, "row").collect())
 
     links, groups = [], []
     for _, text in rows:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
-from wellspark.llm.token_alignment import align_tokens, link_counts, link_sums
+from wellspark.llm.token_alignment import GROUPED, align_tokens, link_counts, link_sums
 from wellspark.llm.token_files import read_token_files, tokenized, write_token_files
 from wellspark.llm.turn_repair import repair_conversations
 from wellspark.sources.storage import new_run_dir, stored
@@ -122,18 +124,25 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def _group_digests(batch: pa.RecordBatch) -> dict:
+    """Sizes and a digest of the groups of aligned texts; without groups the digest is empty."""
+    digests = []
+    for columns in zip(*(batch[c] for c in GROUPED), strict=True):
+        a, b, a_sizes, b_sizes = (c.values.to_numpy().tolist() for c in columns)
+        a, b = (iter(list(map(str, ids))) for ids in (a, b))
+        groups = [f"{','.join(islice(a, n))}|{','.join(islice(b, m))}" for n, m in zip(a_sizes, b_sizes)]
+        digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
+    sizes = {f"n_{name}": pc.list_value_length(batch[c]) for name, c in zip(("a", "b", "groups"), GROUPED)}
+    return {"row": batch["row"], "doc_id": batch["doc_id"]} | {c: n.cast(pa.int64()) for c, n in sizes.items()} | {"groups_sha256": digests}
+
+
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies cover every document, and how common their links are in all of them."""
     vocabularies = tokenizer_ranks(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     aligned = stored(align_tokens(table(spark, folder, "documents"), *vocabularies))
     sums = link_sums(aligned, stored(link_counts(aligned, *vocabularies)), *vocabularies)
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-    listed = F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ",")))
-    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(listed, ";").cast("binary"), 256)).otherwise("")
-    found = aligned.select(
-        "row", "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256")
-    )
-    return found.join(sums, "row").drop("row")
+    schema = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
+    return map_batches(aligned, _group_digests, schema).join(sums, "row").drop("row")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

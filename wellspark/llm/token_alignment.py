@@ -25,6 +25,7 @@ from wellspark.llm.text_columns import utf8_texts
 PART_BYTES = 1 << 22
 #: Pairs of ids whose counts are sent to the tasks at once.
 PAIRS_SENT = 1 << 21
+GROUPED = ("a", "b", "a_sizes", "b_sizes")
 
 
 @cache
@@ -71,37 +72,36 @@ def _parts(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
     yield batch.slice(first)
 
 
-def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> pa.Array:
-    """The groups of every text."""
+def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> list[pa.Array]:
+    """Ids of both tokenizers for every text, and how many of each go into every group."""
     (encode_a, bytes_a), (encode_b, bytes_b) = _byte_pairs(ranks), _pieces(model)
     lengths = [np.array([len(token) for token in tokens]) for tokens in (bytes_a, bytes_b)]
-    every, cuts, sizes = ([], []), ([[0]], [[0]]), [0]
+    columns = [[np.zeros(0, np.int32)] for _ in range(4)]
     for text in texts:
-        n_groups = 0
-        if text:
-            words = text.decode()
-            both = encode_a(f" {words}"), encode_b(words)
-            if all(b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
-                ends = [np.cumsum(length[ids]).tolist() for ids, length in zip(both, lengths)]
-                for ids, found, into, cut in zip(both, common_cuts(*ends), every, cuts):
-                    cut.append(np.array(found) + cut[-1][-1])
-                    into.append(ids)
-                    n_groups = len(found)
-        sizes.append(n_groups)
-    flat = [np.fromiter((i for ids in side for i in ids), np.int32, int(cut[-1][-1])) for side, cut in zip(every, cuts)]
-    lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(cut), pa.int32()), pa.array(ids)) for ids, cut in zip(flat, cuts)]
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(lists, ["a", "b"]))
+        words = text.decode()
+        both = (encode_a(f" {words}"), encode_b(words)) if text else ()
+        if both and all(b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
+            ids = [np.array(found, np.int32) for found in both]
+            cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
+            made = [*ids, *(np.diff(np.array(cut, np.int32), prepend=np.int32(0)) for cut in cuts)]
+        else:
+            made = [columns[0][0]] * 4
+        for column, values in zip(columns, made):
+            column.append(values)
+    ends = [np.cumsum([len(values) for values in column]) for column in columns]
+    return [pa.ListArray.from_arrays(pa.array(end, pa.int32()), pa.array(np.concatenate(column))) for end, column in zip(ends, columns)]
 
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
-    """``(row, doc_id, groups)`` for all texts of ``docs(doc_id, text)``.
+    """``(row, doc_id, a, b, a_sizes, b_sizes)`` for all texts of ``docs(doc_id, text)``.
 
     ``ranks_file`` is a byte-pair vocabulary with one base64 token and its rank a
     line (A); ``model_file`` is a sentence-piece model (B), which puts a space
-    before a text, so A reads the text behind a space too. ``groups`` has the ids
-    of both, in order. It is empty for a null or empty text, and where the bytes of
-    the tokens are not those of the text. ``row`` numbers the rows, as a doc_id
-    may be null or repeat. Strings of control tokens are plain text.
+    before a text, so A reads the text behind a space too. ``a`` and ``b`` have the
+    ids of both; the sizes say how many of them go into each group, in order. All
+    are empty for a null or empty text, and where the bytes of the tokens are not
+    those of the text. ``row`` numbers the rows, as a doc_id may be null or repeat.
+    Strings of control tokens are plain text.
     """
     with open(ranks_file, "rb") as a, open(model_file, "rb") as b:
         ranks, model = a.read(), b.read()
@@ -110,35 +110,36 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
             for part in _parts(batch, sizes, PART_BYTES):
-                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], _grouped(utf8_texts(part["text"]), ranks, model)], ["row", "doc_id", "groups"])
+                made = [part["row"], part["doc_id"], *_grouped(utf8_texts(part["text"]), ranks, model)]
+                yield pa.RecordBatch.from_arrays(made, ["row", "doc_id", *GROUPED])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return rows.mapInArrow(run, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, groups array<struct<a:array<int>,b:array<int>>>")
+    arrays = ", ".join(f"{c} array<int>" for c in GROUPED)
+    return rows.mapInArrow(run, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, {arrays}")
 
 
-def _links(groups: pa.Array, lengths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _links(part: pa.RecordBatch, lengths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Every link as ``a << 32 | b``, and how many links there are up to the end of each row.
 
     Between two neighbouring ends of either tokenizer lies one link.
     """
-    sides = [groups.flatten().field(name).flatten().to_numpy() for name in "ab"]
-    ends = [np.cumsum(length[ids]) for ids, length in zip(sides, lengths)]
-    stops = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), bool)
+    sides = [part[side].flatten().to_numpy() for side in "ab"]
+    ends = [np.concatenate(([0], np.cumsum(length[ids]))) for ids, length in zip(sides, lengths)]
+    stops = np.zeros((2, int(ends[0][-1]) + 1), bool)
     for side, end in zip(stops, ends):
-        side[end] = True
+        side[end[1:]] = True
     at = np.flatnonzero(stops[0] | stops[1])
     a, b = (ids[(np.cumsum(side, dtype=np.int32) - side)[at]].astype(np.int64) for ids, side in zip(sides, stops))
-    tokens = groups.flatten().field("a").offsets.to_numpy()
-    last = tokens[groups.offsets.to_numpy()[1:] - groups.offsets.to_numpy()[0]] - tokens[0]
-    return a << 32 | b, np.searchsorted(at, np.concatenate(([0], ends[0]))[last], "right")
+    tokens = np.cumsum(pc.list_value_length(part["a"]).to_numpy())
+    return a << 32 | b, np.searchsorted(at, ends[0][tokens], "right")
 
 
 def _link_parts(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iterator[tuple]:
     for batch in batches:
         if batch.num_rows:
-            sizes = pc.fill_null(pc.list_value_length(batch["groups"]), 0).to_numpy(zero_copy_only=False)
+            sizes = pc.list_value_length(batch["a"]).to_numpy()
             for part in _parts(batch, sizes, PART_BYTES // 8):
-                yield part, *_links(pa.concat_arrays([part["groups"]]), lengths)
+                yield part, *_links(part, lengths)
 
 
 def _token_lengths(ranks_file: str, model_file: str) -> list[np.ndarray]:
@@ -159,7 +160,7 @@ def link_counts(aligned: DataFrame, ranks_file: str, model_file: str) -> DataFra
             pairs, counts = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pairs, "count": counts})
 
-    counts = aligned.select("groups").mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    counts = aligned.select("a", "b").mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
     b = F.col("pair").bitwiseAND(0xFFFFFFFF)
     highest = counts.groupBy(b.alias("b")).agg(F.max("count").alias("highest"))
     return counts.withColumn("b", b).join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
@@ -190,7 +191,7 @@ def link_sums(aligned: DataFrame, counts: DataFrame, ranks_file: str, model_file
                 totals = {c: np.concatenate(([0], np.cumsum(v, dtype=np.int64)))[upto] for c, v in sums.items()}
                 yield pa.RecordBatch.from_pydict({"row": part["row"]} | {c: np.diff(total) for c, total in totals.items()})
 
-        return aligned.select("row", "groups").mapInArrow(run, "row long, n_links long, n_best long, count_sum long")
+        return aligned.select("row", "a", "b").mapInArrow(run, "row long, n_links long, n_best long, count_sum long")
 
     shares = reduce(DataFrame.union, map(summed, range(n_shares)))
     return shares.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")))
