@@ -3,7 +3,6 @@
 import os
 import random
 from collections import Counter
-from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wellspark.llm import token_alignment
-from wellspark.llm.token_alignment import align_tokens, link_counts, link_sums
+from wellspark.llm.token_alignment import align_tokens, link_counts, link_sums, read_groups
 from wellspark.sources.storage import stored
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -37,12 +36,6 @@ def _tokens(text):
     return ranged
 
 
-def _cut(row):
-    """The groups of a row as pairs of id lists."""
-    a, b = iter(row.a), iter(row.b)
-    return [(list(islice(a, n)), list(islice(b, m))) for n, m in zip(row.a_sizes, row.b_sizes, strict=True)]
-
-
 @pytest.mark.parametrize("sent", [1 << 21, 40])
 def test_alignment_equals_all_pairs(spark, monkeypatch, sent):
     monkeypatch.setattr(token_alignment, "PAIRS_SENT", sent)
@@ -52,7 +45,7 @@ def test_alignment_equals_all_pairs(spark, monkeypatch, sent):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row": F.lit("a"), "a": F.lit(1)})
     aligned = stored(align_tokens(docs.repartition(3), *FILES))
     sums = link_sums(aligned, stored(link_counts(aligned, *FILES)), *FILES)
-    got = sorted((repr((x.doc_id, _cut(x))), x.n_links, x.n_best, x.count_sum) for x in aligned.join(sums, "row").collect())
+    got = sorted((repr((x.doc_id, read_groups(x.a, x.b, x.a_ends, x.b_ends))), x.n_links, x.n_best, x.count_sum) for x in aligned.join(sums, "row").collect())
 
     links, groups = [], []
     for _, text in rows:

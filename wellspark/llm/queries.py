@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from itertools import islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
-from wellspark.llm.token_alignment import GROUPED, align_tokens, link_counts, link_sums
+from wellspark.llm.token_alignment import GROUPED, align_tokens, link_counts, link_sums, read_groups
 from wellspark.llm.token_files import read_token_files, tokenized, write_token_files
 from wellspark.llm.turn_repair import repair_conversations
 from wellspark.sources.storage import new_run_dir, stored
@@ -126,14 +124,14 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _group_digests(batch: pa.RecordBatch) -> dict:
     """Sizes and a digest of the groups of aligned texts; without groups the digest is empty."""
-    digests = []
-    for columns in zip(*(batch[c] for c in GROUPED), strict=True):
-        a, b, a_sizes, b_sizes = (c.values.to_numpy().tolist() for c in columns)
-        a, b = (iter(list(map(str, ids))) for ids in (a, b))
-        groups = [f"{','.join(islice(a, n))}|{','.join(islice(b, m))}" for n, m in zip(a_sizes, b_sizes)]
-        digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
-    sizes = {f"n_{name}": pc.list_value_length(batch[c]) for name, c in zip(("a", "b", "groups"), GROUPED)}
-    return {"row": batch["row"], "doc_id": batch["doc_id"]} | {c: n.cast(pa.int64()) for c, n in sizes.items()} | {"groups_sha256": digests}
+    rows = []
+    for columns in zip(*(batch[c].to_pylist() for c in GROUPED), strict=True):
+        groups = read_groups(*columns)
+        listed = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
+        digest = hashlib.sha256(listed.encode()).hexdigest() if groups else ""
+        rows.append((sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), digest))
+    names = ("n_a", "n_b", "n_groups", "groups_sha256")
+    return {"row": batch["row"], "doc_id": batch["doc_id"]} | {k: pa.array(v) for k, v in zip(names, zip(*rows, strict=True), strict=True)}
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:

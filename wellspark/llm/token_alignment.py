@@ -25,7 +25,7 @@ from wellspark.llm.text_columns import utf8_texts
 PART_BYTES = 1 << 22
 #: Pairs of ids whose counts are sent to the tasks at once.
 PAIRS_SENT = 1 << 21
-GROUPED = ("a", "b", "a_sizes", "b_sizes")
+GROUPED = ("a", "b", "a_ends", "b_ends")
 
 
 @cache
@@ -72,35 +72,53 @@ def _parts(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
     yield batch.slice(first)
 
 
-def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> list[pa.Array]:
-    """Ids of both tokenizers for every text, and how many of each go into every group."""
+def _vocabularies(ranks: bytes, model: bytes) -> tuple[list[np.ndarray], str]:
+    """Token lengths of both vocabularies, and the numpy type that has room for their ids."""
+    lengths = [np.array([len(token) for token in tokens]) for _, tokens in (_byte_pairs(ranks), _pieces(model))]
+    return lengths, "<u2" if max(map(len, lengths)) <= 1 << 16 else "<u4"
+
+
+def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> dict[str, list[bytes]]:
+    """Ids of both tokenizers for every text, and marks where groups end."""
     (encode_a, bytes_a), (encode_b, bytes_b) = _byte_pairs(ranks), _pieces(model)
-    lengths = [np.array([len(token) for token in tokens]) for tokens in (bytes_a, bytes_b)]
-    columns = [[np.zeros(0, np.int32)] for _ in range(4)]
+    lengths, kind = _vocabularies(ranks, model)
+    columns: dict[str, list[bytes]] = {name: [] for name in GROUPED}
     for text in texts:
         words = text.decode()
         both = (encode_a(f" {words}"), encode_b(words)) if text else ()
-        if both and all(b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
-            ids = [np.array(found, np.int32) for found in both]
-            cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
-            made = [*ids, *(np.diff(np.array(cut, np.int32), prepend=np.int32(0)) for cut in cuts)]
-        else:
-            made = [columns[0][0]] * 4
-        for column, values in zip(columns, made):
-            column.append(values)
-    ends = [np.cumsum([len(values) for values in column]) for column in columns]
-    return [pa.ListArray.from_arrays(pa.array(end, pa.int32()), pa.array(np.concatenate(column))) for end, column in zip(ends, columns)]
+        if not all(b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
+            both = ()
+        ids = [np.array(found, kind) for found in both or ((), ())]
+        cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
+        for side, found, cut in zip("ab", ids, cuts):
+            ends = np.zeros(len(found), bool)
+            ends[np.array(cut, np.int64) - 1] = True
+            columns[side].append(found.tobytes())
+            columns[f"{side}_ends"].append(np.packbits(ends).tobytes())
+    return columns
+
+
+def read_groups(a: bytes, b: bytes, a_ends: bytes, b_ends: bytes, kind: str = "<u2") -> list[tuple[list[int], list[int]]]:
+    """The ids of both tokenizers in every group of an aligned text."""
+    sides = []
+    for data, marks in ((a, a_ends), (b, b_ends)):
+        ids = np.frombuffer(data, kind)
+        cuts = (np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8))) + 1).tolist()
+        listed = ids.tolist()
+        sides.append([listed[first:last] for first, last in zip([0, *cuts], cuts)])
+    return list(zip(*sides, strict=True))
 
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
-    """``(row, doc_id, a, b, a_sizes, b_sizes)`` for all texts of ``docs(doc_id, text)``.
+    """``(row, doc_id, a, b, a_ends, b_ends)`` for all texts of ``docs(doc_id, text)``.
 
     ``ranks_file`` is a byte-pair vocabulary with one base64 token and its rank a
     line (A); ``model_file`` is a sentence-piece model (B), which puts a space
     before a text, so A reads the text behind a space too. ``a`` and ``b`` have the
-    ids of both; the sizes say how many of them go into each group, in order. All
-    are empty for a null or empty text, and where the bytes of the tokens are not
-    those of the text. ``row`` numbers the rows, as a doc_id may be null or repeat.
+    ids of both, of 16 bits if both vocabularies fit, else of 32; the ends have a
+    bit per id that is set where a group ends. ``read_groups`` reads them. All are
+    empty for a null or empty text, and where the bytes of the tokens are not those
+    of the text. ``row`` numbers the rows, as a doc_id may be null or repeat.
     Strings of control tokens are plain text.
     """
     with open(ranks_file, "rb") as a, open(model_file, "rb") as b:
@@ -110,41 +128,40 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
             for part in _parts(batch, sizes, PART_BYTES):
-                made = [part["row"], part["doc_id"], *_grouped(utf8_texts(part["text"]), ranks, model)]
-                yield pa.RecordBatch.from_arrays(made, ["row", "doc_id", *GROUPED])
+                made = {name: pa.array(values, pa.binary()) for name, values in _grouped(utf8_texts(part["text"]), ranks, model).items()}
+                yield pa.RecordBatch.from_pydict({"row": part["row"], "doc_id": part["doc_id"]} | made)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    arrays = ", ".join(f"{c} array<int>" for c in GROUPED)
-    return rows.mapInArrow(run, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, {arrays}")
+    columns = ", ".join(f"{c} binary" for c in GROUPED)
+    return rows.mapInArrow(run, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, {columns}")
 
 
-def _links(part: pa.RecordBatch, lengths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _links(sides: list[list[bytes]], lengths: list[np.ndarray], kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Every link as ``a << 32 | b``, and how many links there are up to the end of each row.
 
     Between two neighbouring ends of either tokenizer lies one link.
     """
-    sides = [part[side].flatten().to_numpy() for side in "ab"]
-    ends = [np.concatenate(([0], np.cumsum(length[ids]))) for ids, length in zip(sides, lengths)]
+    ids = [np.frombuffer(b"".join(side), kind) for side in sides]
+    ends = [np.concatenate(([0], np.cumsum(length[found]))) for found, length in zip(ids, lengths)]
     stops = np.zeros((2, int(ends[0][-1]) + 1), bool)
     for side, end in zip(stops, ends):
         side[end[1:]] = True
     at = np.flatnonzero(stops[0] | stops[1])
-    a, b = (ids[(np.cumsum(side, dtype=np.int32) - side)[at]].astype(np.int64) for ids, side in zip(sides, stops))
-    tokens = np.cumsum(pc.list_value_length(part["a"]).to_numpy())
+    a, b = (found[(np.cumsum(side, dtype=np.int32) - side)[at]].astype(np.int64) for found, side in zip(ids, stops))
+    tokens = np.cumsum([len(row) for row in sides[0]]) // np.dtype(kind).itemsize
     return a << 32 | b, np.searchsorted(at, ends[0][tokens], "right")
 
 
-def _link_parts(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iterator[tuple]:
+def _link_parts(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray], kind: str) -> Iterator[tuple]:
     for batch in batches:
         if batch.num_rows:
-            sizes = pc.list_value_length(batch["a"]).to_numpy()
-            for part in _parts(batch, sizes, PART_BYTES // 8):
-                yield part, *_links(part, lengths)
+            for part in _parts(batch, pc.binary_length(batch["a"]).to_numpy(), PART_BYTES // 4):
+                yield part, *_links([part[side].to_pylist() for side in "ab"], lengths, kind)
 
 
-def _token_lengths(ranks_file: str, model_file: str) -> list[np.ndarray]:
+def _read_vocabularies(ranks_file: str, model_file: str) -> tuple[list[np.ndarray], str]:
     with open(ranks_file, "rb") as a, open(model_file, "rb") as b:
-        return [np.array([len(token) for token in tokens]) for _, tokens in (_byte_pairs(a.read()), _pieces(b.read()))]
+        return _vocabularies(a.read(), b.read())
 
 
 def link_counts(aligned: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
@@ -153,10 +170,10 @@ def link_counts(aligned: DataFrame, ranks_file: str, model_file: str) -> DataFra
     ``pair`` is ``a << 32 | b``; ``best`` marks the pairs with the highest count of
     their ``b``. ``aligned`` is what ``align_tokens`` returns.
     """
-    lengths = _token_lengths(ranks_file, model_file)
+    vocabularies = _read_vocabularies(ranks_file, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, links, _ in _link_parts(batches, lengths):
+        for _, links, _ in _link_parts(batches, *vocabularies):
             pairs, counts = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pairs, "count": counts})
 
@@ -173,7 +190,7 @@ def link_sums(aligned: DataFrame, counts: DataFrame, ranks_file: str, model_file
     a pass over the rows, so no task holds all of them and no text is shuffled.
     Both tables should be stored ones.
     """
-    lengths = _token_lengths(ranks_file, model_file)
+    vocabularies = _read_vocabularies(ranks_file, model_file)
     n_shares = counts.count() // PAIRS_SENT + 1
 
     def summed(share: int) -> DataFrame:
@@ -182,7 +199,7 @@ def link_sums(aligned: DataFrame, counts: DataFrame, ranks_file: str, model_file
         pairs, count, best = (np.concatenate(([none], sent[c].to_numpy())) for c, none in (("pair", -1), ("count", 0), ("best", False)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, links, upto in _link_parts(batches, lengths):
+            for part, links, upto in _link_parts(batches, *vocabularies):
                 distinct, which = np.unique(links, return_inverse=True)
                 at = np.searchsorted(pairs, distinct)
                 at = np.where(pairs[np.minimum(at, len(pairs) - 1)] == distinct, at, 0)[which]
