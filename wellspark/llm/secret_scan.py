@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.llm.spans import replace_spans
+from wellspark.llm.spans import collect_along, let, replace_spans
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: In the order that spans with equal starts are listed in.
@@ -28,6 +28,8 @@ PATTERNS = {
 MIN_VALUE = 6
 
 WINDOW = 20
+#: Codes of the characters that a candidate may hold, from + to z.
+FIRST_CODE, N_CODES = ord("+"), ord("z") - ord("+") + 1
 #: Character classes of a whole candidate, with the bits a character that a window must exceed.
 #: A random window of 20 characters has about 3.3 bits in hexadecimal and 4.1 in base 64.
 CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9A-Fa-f]+$", 2.8), (r"", 3.7))
@@ -36,7 +38,7 @@ CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9A-Fa-f]+$", 2.8), (r"", 3.7))
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$"
     r"|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    r"|^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)?([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)+$"
+    r"|^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)++$"
 )
 #: Words that show a placeholder, and how far one reaches: up to a sign, but no further than a usual key.
 PLACEHOLDER_WORDS = r"(?i:example|sample|dummy|placeholder|changeme|xxxx|12345678|abcdefgh)"
@@ -48,23 +50,19 @@ def _spans(text: Column, kind: str) -> Column:
     pattern = F.lit(PATTERNS[kind])
     gaps = F.split(text, PATTERNS[kind], -1)
     pairs = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-    fields = f"start:int,order:int,end:int,kind:string,value:string"
-    span = f"array<struct<{fields}>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
+    span = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
-    def step(done: Column, pair: Column) -> Column:
-        first = done["at"] + pair["gap"]
+    def step(state: Column, pair: Column) -> tuple[Column, Column]:
+        first = state["at"] + pair["gap"]
         last = first + F.length(pair["value"])
         found = F.struct(
             first.alias("start"), F.lit(KINDS.index(kind)).alias("order"), last.alias("end"),
             F.lit(kind).alias("kind"), pair["value"].alias("value"),
         )
-        return F.struct(last.alias("at"), F.concat(done["spans"], F.array(found)).alias("spans"))
+        return last, F.array(found)
 
     matched = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.when(text.rlike(PATTERNS[kind]), F.aggregate(matched, start, step, lambda done: done["spans"])).otherwise(
-        F.array().cast(span)
-    )
+    return F.when(text.rlike(PATTERNS[kind]), collect_along(matched, span, step)["made"]).otherwise(F.array().cast(span))
 
 
 def _without_placeholders(value: Column) -> Column:
@@ -83,26 +81,36 @@ def _hot_range(value: Column) -> Column:
     limit = F.lit(None).cast("double")
     for form, bits in reversed(CLASSES):
         limit = F.when(value.rlike(form), F.lit(bits)).otherwise(limit)
-    state = F.struct(F.lit(0.0).alias("weight"), F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
-    characters = F.split(value, "")
-
-    def step(done: Column, at: Column) -> Column:
-        old = F.get(characters, at - WINDOW)
-        new = F.get(characters, at)
-        first = F.greatest(at - WINDOW + 1, F.lit(0))
-        between = F.slice(characters, first + 1, at - first)
-        n_old = F.size(between) - F.size(F.array_remove(between, F.coalesce(old, F.lit(""))))
-        n_new = F.size(between) - F.size(F.array_remove(between, new))
-        left = F.when(old.isNull(), 0.0).otherwise(_weight(n_old + 1) - _weight(n_old))
-        weight = done["weight"] - left + _weight(n_new + 1) - _weight(n_new)
-        hot = (at >= WINDOW - 1) & (math.log2(WINDOW) - weight / WINDOW > limit)
-        return F.struct(
-            weight.alias("weight"),
-            F.when(hot, F.coalesce(done["start"], first)).otherwise(done["start"]).alias("start"),
-            F.when(hot, at + 1).otherwise(done["end"]).alias("end"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), state, step)
+    state = F.struct(
+        F.array_repeat(F.lit(0), N_CODES).alias("counts"), F.lit(0.0).alias("weight"),
+        F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"),
+    )
+    changed = lambda counts, code, by: F.concat(F.slice(counts, 1, code), F.array(F.get(counts, code) + by), F.slice(counts, code + 2, N_CODES))
+
+    def step(codes: Column, done: Column, at: Column) -> Column:
+        old, new = F.get(codes, at - WINDOW), F.get(codes, at)
+        without = F.when(old.isNull(), done["counts"]).otherwise(changed(done["counts"], old, -1))
+        n_old = F.get(done["counts"], old)
+        left = F.when(old.isNull(), 0.0).otherwise(_weight(n_old) - _weight(n_old - 1))
+
+        def entered(counts: Column) -> Column:
+            n_new = F.get(counts, new)
+            weight = done["weight"] - left + _weight(n_new + 1) - _weight(n_new)
+            return F.struct(changed(counts, new, 1).alias("counts"), weight.alias("weight"))
+
+        def judged(now: Column) -> Column:
+            hot = (at >= WINDOW - 1) & (math.log2(WINDOW) - now["weight"] / WINDOW > done["limit"])
+            return F.struct(
+                now["counts"].alias("counts"), now["weight"].alias("weight"),
+                F.when(hot, F.coalesce(done["start"], at - WINDOW + 1)).otherwise(done["start"]).alias("start"),
+                F.when(hot, at + 1).otherwise(done["end"]).alias("end"), done["limit"].alias("limit"),
+            )
+
+        return let(let(without, entered), judged)
+
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST_CODE)
+    scan = lambda codes: F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), state.withField("limit", limit), lambda done, at: step(codes, done, at))
+    return let(codes, scan)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
