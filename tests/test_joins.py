@@ -56,7 +56,9 @@ def test_ordered_scan_without_broadcast_gives_the_same_rows(spark, small, monkey
     from wellspark.operators import sequence
 
     expected = _rows(jobs.well_performance(spark, small))
-    # Force the shuffle join of the segment summary.
+    # Cut every large well, then force the shuffle join of the segment summary.
+    monkeypatch.setattr(sequence, "KEY_ROWS", 1)
+    assert _rows(jobs.well_performance(spark, small)) == expected
     monkeypatch.setattr(sequence, "SUMMARY_BROADCAST_VALUES", 0)
     assert _rows(jobs.well_performance(spark, small)) == expected
 

@@ -14,21 +14,17 @@ def test_net_volumes_plan(spark, small):
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # The per-well scan is read back from its stored, range-partitioned
-    # segments; only the one-row-per-segment summary is shuffled by well, and
-    # no exchange gathers a whole well's rows into one task.
-    assert any("/ordered-scan/" in f for f in df.inputFiles())
+    # The rows are read from the inputs, never from a copy of the joined table,
+    # and no exchange gathers a whole well's rows into one task.
+    assert all(f.split("/")[-1].endswith(".parquet") and "/sf0.001/" in f for f in df.inputFiles())
     assert not re.search(r"hashpartitioning\(PROPNUM#", plan)
 
 
-def test_well_performance_prunes_unused_well_columns(spark, small):
+def test_later_column_choices_reach_the_input(spark, small):
     df = jobs.well_performance(spark, small)
     assert "CartesianProduct" not in _plan(df)
-    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles() if "/ordered-scan/" in f}
-    assert folders
-    for folder in folders:
-        stored = spark.read.parquet(folder).columns
-        assert "PROPNUM" in stored and "WELLCOMPID" not in stored and "BUDGET_NODE" not in stored
+    narrow = _plan(df.select("PROPNUM", "MONTHS"))
+    assert "Vol_Gas_Prod_Mcf" in _plan(df) and "EFF_LAT" not in narrow and "LATITUDE" not in narrow
 
 
 def test_daily_plan_has_no_python(spark, small):

@@ -1,13 +1,13 @@
 """Laws the jobs must keep whatever the data and its partitioning."""
 
 import random
-from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from wellspark import jobs
 from wellspark.functions.components import QUALITY_COLUMNS
+from wellspark.operators import sequence
 from wellspark.operators.sequence import ordered_scan
 from wellspark.plans import net_volumes
 from wellspark.sources.tables import load_tables
@@ -31,34 +31,18 @@ def _brute_force(rows):
     return out
 
 
-@contextmanager
-def _many_segments(spark):
-    """Keep every range partition a segment of its own.
-
-    Adaptive execution merges small range partitions up to its advisory size;
-    on little test inputs that leaves one segment per key, and the values
-    carried between segments would go untested.
-    """
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-@pytest.mark.parametrize("split", [False, True], ids=["merged", "split"])
-def test_scan_matches_brute_force_with_a_hot_key(spark, split):
+@pytest.mark.parametrize("split", [False, True], ids=["whole", "cut"])
+def test_scan_matches_brute_force_with_a_hot_key(spark, monkeypatch, split):
+    if split:
+        monkeypatch.setattr(sequence, "KEY_ROWS", 1)
     rng = random.Random(7)
     # Made-up series: key "hot" holds most rows, None is a key of its own.
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), rng.randint(1, 500), rng.choice([None, float(rng.randint(0, 9))]))
             for _ in range(4000)]
     df = spark.createDataFrame(rows, "k string, t int, v double").repartition(13)
-    with _many_segments(spark) if split else nullcontext():
-        out = ordered_scan(df.withColumn("u", F.col("v")).withColumn("w", F.col("v")), "k", ["t", "v"], index="n",
-                           fill_up=["v"], fill_down=["u"], fill_up_then_down=["w"], totals={"s": "v"},
-                           at_index={"s3": ("s", 3), "s700": ("s", 700)})
+    out = ordered_scan(df.withColumn("u", F.col("v")).withColumn("w", F.col("v")), "k", ["t", "v"], index="n",
+                       fill_up=["v"], fill_down=["u"], fill_up_then_down=["w"], totals={"s": "v"},
+                       at_index={"s3": ("s", 3), "s700": ("s", 700)})
     got = {(r.k, r.n): (r.t, r.v, r.u, r.s) for r in out.collect()}
     assert got == _brute_force(rows)
     expected = _brute_force(rows)
@@ -116,17 +100,26 @@ def test_daily_rows_repeat_per_plan_row(spark, small):
     assert set(QUALITY_COLUMNS) <= set(net_volumes.daily_net_volumes(t).columns)
 
 
-def test_hot_key_is_split_over_several_segments(spark):
+def test_hot_key_is_split_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "KEY_ROWS", 1)
     # Made-up series in which one key holds nine rows in ten.
     rows = [("hot" if i % 10 else f"w{i}", i, float(i % 7) if i % 3 else None) for i in range(20000)]
     df = spark.createDataFrame(rows, "k string, t int, v double")
-    with _many_segments(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
         out = ordered_scan(df, "k", ["t"], index="n", fill_down=["v"])
-    folders = {f.rsplit("/", 1)[0] for f in out.inputFiles() if "/ordered-scan/" in f}
-    assert len(folders) == 1
-    stored = spark.read.parquet(folders.pop())
-    segments = stored.where(F.col("__key") == "hot").select("__seg").distinct().count()
-    assert segments >= 4
-    hot = out.where(F.col("k") == "hot").select("n", "t").collect()
+        hot = out.where(F.col("k") == "hot").select("n", "t", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    largest = max(sum(r.task == task for r in hot) for task in {r.task for r in hot})
+    assert len({r.task for r in hot}) >= 4 and largest < 0.6 * len(hot)
     assert sorted(r.n for r in hot) == list(range(1, len(hot) + 1))
     assert all(a.t < b.t for a, b in zip(sorted(hot, key=lambda r: r.n), sorted(hot, key=lambda r: r.n)[1:]))
+
+
+def test_a_series_with_one_value_only_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "KEY_ROWS", 1)
+    df = spark.createDataFrame([("a", None, 1.0)] * 50 + [("a", 3, None)], "k string, t int, v double")
+    got = ordered_scan(df, "k", ["t"], index="n", fill_up_then_down=["v"], totals={"s": "v"}).collect()
+    assert sorted((r.n, r.t, r.v, r.s) for r in got if r.t) == [(1, 3, 1.0, None)]
+    assert sorted(r.n for r in got) == list(range(1, 52))

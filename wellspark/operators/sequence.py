@@ -1,39 +1,34 @@
 """Ordered scans per key that stay balanced when one key holds most rows.
 
-Row numbers, gap fills and running totals per well are usually written as
-windows partitioned by the well. That sends every row of a well to one task,
-and an allocation property can hold a large share of all rows. Here the rows
-are range-partitioned on the full sort key instead, so a hot well is cut into
-ordered segments that land in different tasks:
-
-1. ``repartitionByRange(key, *order)``; each range partition is a segment.
-2. Windows partitioned by (key, segment) compute the local row number, local
-   fills and local running totals. Each such window partition is at most one
-   range partition, so no task grows with a well.
-3. A small table with one row per (key, segment) holds each segment's row
-   count, sums, first and last known values. A window over it, per key in
-   segment order, gives every segment what comes before and after it.
-4. Joining that table back on (key, segment) and combining the local and the
-   carried values gives the exact per-key answer.
-
-The segmented rows are written once to the session's shared work folder and
-read back, so the summary and the final rows see the very same segments (two
-independent range exchanges could sample different bounds), the input is
-computed once, and lineage is cut. The summary table has at most one row per
-key plus one per partition, so it stays small whatever the skew; it is
-broadcast after a size check. The big side is shuffled twice in all, both
-times into balanced partitions.
+Row numbers, gap fills and running totals per well are windows partitioned by
+the well. That alone would send every row of a well to one task, and an
+allocation property can hold a large share of all rows. So a well with more
+rows than a task should have is cut into segments along its order:
+
+1. Counting rows per key finds the keys to cut. For each of these, a sample of
+   its rows gives bounds, which are stored as a small table. A row's segment
+   follows from the bounds alone, so it is the same however often it is computed.
+2. Windows partitioned by (key, segment) compute the local row number, fills and
+   running totals. Other keys are one segment, and done with that.
+3. For the keys that were cut, a table with one row per segment holds row counts,
+   sums, first and last known values. A window over it gives every segment what
+   comes before and after it, and joining it back gives the exact per-key answer.
+
+The rows themselves are shuffled once and never written. As everything stays a
+plan until it is read, columns that a later step does not use are not computed
+or read from the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from wellspark.sources.storage import new_run_dir
+from wellspark.sources.storage import stored
 
 _SEG = "__seg"
 _KV = "__key"
@@ -44,19 +39,19 @@ _OFF = "__offset"
 
 ColumnLike = Column | str
 
+#: Rows of one key that a task may always have; a larger key is cut if it also
+#: has more than its share of a shuffle partition.
+KEY_ROWS = 100_000
+
+#: Sampled rows behind each bound.
+SAMPLED = 20
+
 #: Largest segment summary broadcast to every task, in values (rows times
 #: columns); beyond it the summary is joined by a shuffle on (key, segment),
 #: which stays balanced because the summary has one row per segment.
 SUMMARY_BROADCAST_VALUES = 10_000_000
 
 
-def _store(df: DataFrame, purpose: str = "ordered-scan") -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work folder and read it back."""
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _small_side(carry: DataFrame) -> DataFrame:
     """Broadcast the segment summary when its checked size allows."""
     return F.broadcast(carry) if carry.count() * len(carry.columns) <= SUMMARY_BROADCAST_VALUES else carry
@@ -80,6 +75,48 @@ def _key_columns(df: DataFrame, key: str | None) -> dict[str, Column]:
     return {_KV: F.coalesce(F.col(key), default), _KN: F.col(key).isNull()}
 
 
+def _sort_key(order: Sequence[Column]) -> Column:
+    """Order columns as one value that compares as they sort, nulls last."""
+    return F.struct(*[part for i, c in enumerate(order) for part in (c.isNull().alias(f"null{i}"), c.alias(f"value{i}"))])
+
+
+def _bounds(df: DataFrame, key: str | None, order: Sequence[Column], sizes: DataFrame) -> tuple[DataFrame, Column] | None:
+    """Bounds of the segments of every key to cut, and a condition that finds the rows of these keys; None if there are none.
+
+    Bounds are in groups of about the square root of their number, with the first of
+    each group beside it, so a row is compared with few of them.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = sizes.count()
+    limit = max(total / partitions, KEY_ROWS)
+    if key is None:
+        large, cut = F.lit(True), total > limit
+    else:
+        found = sizes.groupBy(key).count().where(F.col("count") > limit).collect()
+        cut = bool(found)
+        known = [r[key] for r in found if r[key] is not None]
+        large = F.col(key).isin(known) if len(known) == len(found) else F.col(key).isin(known) | F.col(key).isNull()
+    if not cut:
+        return None
+    sample = df.where(large).select(*[c.alias(n) for n, c in _key_columns(df, key).items()], _sort_key(order).alias("at"))
+    sample = sample.sample(min(1.0, SAMPLED / limit), seed=1)
+    every = sample.groupBy(_KV, _KN).agg(F.array_sort(F.collect_list("at")).alias("at"))
+    every = every.withColumn("at", F.filter("at", lambda _, i: i % SAMPLED == SAMPLED // 2))
+    group = math.isqrt(partitions) + 1
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("at") - 1, F.lit(0)), F.lit(group))
+    groups = F.transform(firsts, lambda i: F.struct(F.get("at", i).alias("first"), F.slice("at", i + 1, group).alias("all")))
+    return stored(every.where(F.size("at") > 0).select(_KV, _KN, groups.alias("__bounds"))), large
+
+
+def _segment(at: Column) -> Column:
+    """How many bounds of its key lie before a row; 0 without bounds."""
+    passed = F.size(F.filter("__bounds", lambda g: g["first"] < at))
+    last = F.get("__bounds", passed - 1)["all"]
+    within = F.size(F.filter(last, lambda bound: bound < at))
+    full = F.size(F.get("__bounds", F.lit(0))["all"])
+    return F.when(F.col("__bounds").isNotNull() & (passed > 0), (passed - 1) * full + within).otherwise(0)
+
+
 def ordered_scan(
     df: DataFrame,
     key: str | None,
@@ -92,6 +129,7 @@ def ordered_scan(
     totals: Mapping[str, str] | None = None,
     skip_nulls: bool = False,
     at_index: Mapping[str, tuple[str, int]] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Per-key ordered calculations, in ascending ``order`` with nulls last.
 
@@ -107,6 +145,9 @@ def ordered_scan(
     - ``at_index``: ``{out: (total, n)}`` puts the running total ``total`` as it
       stands at row ``n`` on every row of the key (null if the key is shorter).
 
+    ``sizes`` may name a table with the key column that has about as many rows of
+    each key and is cheaper to count than ``df``.
+
     ``order`` must break ties between rows that differ in any filled column;
     rows tied on it are numbered in an unspecified order.
     """
@@ -121,14 +162,10 @@ def ordered_scan(
     if len(set(filled)) != len(filled):
         raise ValueError("a column may be filled in one direction only")
     order_cols = [_col(o) for o in order]
-    key_sort = [] if key is None else [F.col(key).asc_nulls_last()]
     forward = [o.asc_nulls_last() for o in order_cols]
     backward = [o.desc_nulls_first() for o in order_cols]
     part = [_KV, _KN, _SEG]
-
-    ranged = df.repartitionByRange(*key_sort, *forward).withColumns(
-        {**_key_columns(df, key), _SEG: F.spark_partition_id()}
-    )
+    cut = _bounds(df, key, order_cols, df if sizes is None else sizes)
 
     running = Window.partitionBy(*part).orderBy(*forward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reverse = Window.partitionBy(*part).orderBy(*backward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -149,11 +186,9 @@ def ordered_scan(
     for out, src in totals.items():
         local_exprs[f"__sum_{out}"] = F.sum(src).over(running)
         local_exprs[f"__known_{out}"] = F.count(src).over(running)
-    local = ranged.withColumns(local_exprs)
 
-    # Fill within the segment before storing, so each filled column is stored
-    # once. A column filled both ways keeps its earlier value only where no
-    # later one exists in the segment.
+    # A column filled both ways keeps its earlier value only where no later one
+    # exists in the segment.
     segment_fill: dict[str, Column] = {}
     for c in fill_down:
         segment_fill[c] = F.coalesce(F.col(c), F.col(f"__down_{c}"))
@@ -163,16 +198,25 @@ def ordered_scan(
         later = F.coalesce(F.col(c), F.col(f"__up_{c}"))
         segment_fill[c] = later
         segment_fill[f"__down_{c}"] = F.when(later.isNull(), F.col(f"__down_{c}"))
-    local = local.withColumns(segment_fill).drop(
-        *[f"__up_{c}" for c in ups], *[f"__down_{c}" for c in fill_down]
-    )
 
-    # Store the segmented rows once. The segment summary and the final rows
-    # both read this table, so the segments cannot differ between the two,
-    # the input is computed once, and a lost executor cannot change them.
-    stored = _store(local)
+    def scanned(rows: DataFrame) -> DataFrame:
+        """Rows with their segment and the calculations within it."""
+        keyed = rows.withColumns(_key_columns(df, key))
+        if cut is None:
+            keyed = keyed.withColumn(_SEG, F.lit(0))
+        else:
+            keyed = keyed.join(F.broadcast(cut[0]), [_KV, _KN], "left")
+            keyed = keyed.withColumn(_SEG, _segment(_sort_key(order_cols))).drop("__bounds")
+        return keyed.withColumns(local_exprs).withColumns(segment_fill).drop(
+            *[f"__up_{c}" for c in ups], *[f"__down_{c}" for c in fill_down]
+        )
 
-    # One pass over the stored rows summarises every segment: its first known
+    local = scanned(df)
+    if cut is None:
+        return _whole_keys(local, df.columns, index, fill_up_then_down, totals, skip_nulls, at_index, whole)
+    cut_rows = scanned(df.where(cut[1]))
+
+    # One pass over the keys that were cut summarises every segment: its first known
     # value is its first row's value filled upwards; its last known value and
     # its sums are those of its last row; the milestones need the running
     # totals of its first rows.
@@ -197,8 +241,7 @@ def ordered_scan(
                 .alias(f"__seg_prefix_{kind}_{out}")
             )
     wanted = first | last | (F.col(_N) <= horizon) if horizon else first | last
-    segments = stored.where(wanted).groupBy(*part).agg(*summary_aggs)
-    local = stored
+    segments = cut_rows.where(wanted).groupBy(*part).agg(*summary_aggs)
 
     by_key = Window.partitionBy(_KV, _KN)
     before = by_key.orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
@@ -228,12 +271,16 @@ def ordered_scan(
 
     # The carry table is small (one row per segment); storing it once lets the
     # size check and the join read it without summarising the rows again.
-    carry = _store(carry.drop(*[c for c in carry.columns if c.startswith("__seg_")], _ROWS), "ordered-scan-carry")
-    joined = local.drop(_ROWS).join(_small_side(carry), on=part, how="inner")
+    carry = stored(carry.drop(*[c for c in carry.columns if c.startswith("__seg_")], _ROWS))
+    at_columns = {out: F.max(_reached(total_name, n, skip_nulls)).over(whole) for out, (total_name, n) in at_index.items()}
+    local = local.withColumns({f"__own_{out}": c for out, c in at_columns.items()})
+    joined = local.drop(_ROWS).join(_small_side(carry), on=part, how="left")
 
+    # A key that was not cut has no row in the carry table: nothing lies before or after it.
+    offset = F.coalesce(F.col(_OFF), F.lit(0))
     out_exprs: dict[str, Column] = {}
     if index:
-        out_exprs[index] = (F.col(_OFF) + F.col(_N)).cast("long")
+        out_exprs[index] = (offset + F.col(_N)).cast("long")
     for c in fill_down:
         out_exprs[c] = F.coalesce(F.col(c), F.col(f"__carry_down_{c}"))
     for c in fill_up:
@@ -243,12 +290,33 @@ def ordered_scan(
             F.col(c), F.col(f"__carry_up_{c}"), F.col(f"__down_{c}"), F.col(f"__carry_down_{c}")
         )
     for out in totals:
-        rows = F.col(_OFF) + F.col(_N)
-        known = F.col(f"__carry_known_{out}") + F.col(f"__known_{out}")
-        value = F.col(f"__carry_sum_{out}") + F.coalesce(F.col(f"__sum_{out}"), F.lit(0.0))
+        rows = offset + F.col(_N)
+        known = F.coalesce(F.col(f"__carry_known_{out}"), F.lit(0)) + F.col(f"__known_{out}")
+        value = F.coalesce(F.col(f"__carry_sum_{out}"), F.lit(0.0)) + F.coalesce(F.col(f"__sum_{out}"), F.lit(0.0))
         out_exprs[out] = F.when((known > 0) if skip_nulls else (known == rows), value)
     for out in at_index:
-        out_exprs[out] = F.col(out)
+        out_exprs[out] = F.when(F.col(_OFF).isNull(), F.col(f"__own_{out}")).otherwise(F.col(out))
     result = joined.withColumns(out_exprs)
     keep = list(dict.fromkeys([*df.columns, *out_exprs]))
     return result.select(*keep)
+
+
+def _reached(total: str, n: int, skip_nulls: bool) -> Column:
+    """A segment's running total on its row ``n``, null elsewhere and where values are missing."""
+    known = F.col(f"__known_{total}")
+    return F.when((F.col(_N) == n) & ((known > 0) if skip_nulls else (known == n)), F.col(f"__sum_{total}"))
+
+
+def _whole_keys(local, columns, index, fill_up_then_down, totals, skip_nulls, at_index, whole) -> DataFrame:
+    """The result where every key is one segment."""
+    out_exprs: dict[str, Column] = {}
+    if index:
+        out_exprs[index] = F.col(_N).cast("long")
+    for c in fill_up_then_down:
+        out_exprs[c] = F.coalesce(F.col(c), F.col(f"__down_{c}"))
+    for out in totals:
+        known = F.col(f"__known_{out}")
+        out_exprs[out] = F.when((known > 0) if skip_nulls else (known == F.col(_N)), F.coalesce(F.col(f"__sum_{out}"), F.lit(0.0)))
+    for out, (total, n) in at_index.items():
+        out_exprs[out] = F.max(_reached(total, n, skip_nulls)).over(whole)
+    return local.withColumns(out_exprs).select(*dict.fromkeys([*columns, *out_exprs]))

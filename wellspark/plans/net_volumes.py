@@ -29,6 +29,7 @@ from wellspark.operators.joins import (
 )
 from wellspark.operators.sequence import ordered_scan
 from wellspark.plans.options import Options
+from wellspark.sources.storage import stored
 
 #: The twelve quality columns filled between samples.
 FILLED_COLUMNS = (*QUALITY_COLUMNS, *CONDENSATE_COLUMNS)
@@ -55,13 +56,14 @@ def _enriched(fact: DataFrame, tables, options: Options) -> DataFrame:
     return join_condensate(df, tables["cond"], options.condensate, options.match_nulls)
 
 
-def _sequenced(df: DataFrame, order, options: Options, fill: bool) -> DataFrame:
+def _sequenced(df: DataFrame, order, options: Options, fill: bool, daily: DataFrame) -> DataFrame:
     """Number each well's rows as ``DAYS`` and fill quality gaps, in ``order``."""
+    sizes = daily.select(F.col("Aries_Prop_Num").alias("PROPNUM"))
     if not fill:
-        return ordered_scan(df, "PROPNUM", order, index="DAYS")
+        return ordered_scan(df, "PROPNUM", order, index="DAYS", sizes=sizes)
     if options.fill_scope == "well":
-        return ordered_scan(df, "PROPNUM", order, index="DAYS", fill_up_then_down=FILLED_COLUMNS)
-    numbered = ordered_scan(df, "PROPNUM", order, index="DAYS")
+        return ordered_scan(df, "PROPNUM", order, index="DAYS", fill_up_then_down=FILLED_COLUMNS, sizes=sizes)
+    numbered = stored(ordered_scan(df, "PROPNUM", order, index="DAYS", sizes=sizes))
     return ordered_scan(numbered, None, [F.col("PROPNUM"), F.col("DAYS")], fill_up_then_down=FILLED_COLUMNS)
 
 
@@ -88,7 +90,7 @@ MONTHLY_ORDER = ("MON_END_DATE", *JOIN_TIEBREAK)
 
 def monthly_sequenced(tables, options: Options = Options(), fill: bool = True) -> DataFrame:
     """Monthly rows numbered per well (``DAYS``), quality filled unless ``fill`` is False."""
-    return _sequenced(monthly_enriched(tables, options), MONTHLY_ORDER, options, fill)
+    return _sequenced(monthly_enriched(tables, options), MONTHLY_ORDER, options, fill, tables["daily"])
 
 
 def monthly_net_rows(tables, options: Options = Options()) -> DataFrame:
@@ -118,7 +120,7 @@ def daily_net_rows(tables, options: Options = Options()) -> DataFrame:
     fact = rename_volumes(tables["daily"]).select(
         "Aries_Prop_Num", "Prod_Dt", month_end("Prod_Dt").alias("MON_END_DATE"), *GROSS_COLUMNS
     )
-    df = _sequenced(_enriched(fact, tables, options), DAILY_ORDER, options, fill=True)
+    df = _sequenced(_enriched(fact, tables, options), DAILY_ORDER, options, True, tables["daily"])
     return _measured(df, DAILY_BASE_COLUMNS, tables, options)
 
 
