@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wellspark import jobs
 from wellspark.plans import performance, reports
+from wellspark.sources.tables import load_tables
 
 
 def test_active_wells_within_five_percent(spark, medium):
@@ -46,11 +47,11 @@ def _rank_ok(values, value, q):
 
 
 def test_type_curve_percentiles_are_group_values_of_the_right_rank(spark, medium):
-    perf = jobs.well_performance(spark, medium)
+    wells = performance.well_milestones(*load_tables(spark, medium, ["prop", "mon_prod"]).values())
     groups = {}
-    for r in performance.well_milestones(perf).where(F.col("CUMGAS_12MMCF").isNotNull()).collect():
+    for r in wells.where(F.col("CUMGAS_12MMCF").isNotNull()).collect():
         groups.setdefault((r["TYPE_CURVE_REGION"], r["VINTAGE"]), []).append(r["CUMGAS_12MMCF"])
-    out = performance.type_curve_percentiles(perf).collect()
+    out = performance.type_curve_percentiles(wells).collect()
     assert {(r["TYPE_CURVE_REGION"], r["VINTAGE"]) for r in out} == set(groups)
     for r in out:
         values = groups[(r["TYPE_CURVE_REGION"], r["VINTAGE"])]

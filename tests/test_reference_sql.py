@@ -59,6 +59,8 @@ CASES = [
     ("prior_period_adjustments", jobs.prior_period_adjustments),
     ("production_downtime", jobs.production_downtime),
     ("suspect_daily_volumes", jobs.suspect_daily_volumes),
+    ("offset_wells", jobs.offset_wells),
+    ("conditional_value", jobs.conditional_value),
 ]
 
 

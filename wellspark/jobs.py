@@ -17,7 +17,7 @@ from wellspark.functions.dates import month_end, vintage_year
 from wellspark.functions.measures import MEASURE_COLUMNS
 from wellspark.operators import aggregates, columns, joins
 from wellspark.operators.sequence import ordered_scan
-from wellspark.plans import net_volumes, performance, recovery, reports, surveillance
+from wellspark.plans import net_volumes, offsets, performance, recovery, reports, surveillance
 from wellspark.plans.options import Options
 from wellspark.sources.snapshot import snapshot_tables
 from wellspark.sources.storage import new_run_dir
@@ -79,12 +79,20 @@ def type_curve_by_vintage(spark: SparkSession, source: str) -> DataFrame:
 
 def top_wells_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Ten wells with the largest 12-month cumulative gas per peer region."""
-    return performance.top_wells_by_region(well_performance(spark, source))
+    t = _tables(spark, source, "prop", "mon_prod")
+    return performance.top_wells_by_region(performance.well_milestones(t["prop"], t["mon_prod"]))
 
 
 def type_curve_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """P10, P50, P90 of 12-month cumulative gas per peer region and vintage."""
-    return performance.type_curve_percentiles(well_performance(spark, source))
+    t = _tables(spark, source, "prop", "mon_prod")
+    return performance.type_curve_percentiles(performance.well_milestones(t["prop"], t["mon_prod"]))
+
+
+def offset_wells(spark: SparkSession, source: str) -> DataFrame:
+    """Each well's 12-month cumulative gas beside that of its five nearest wells."""
+    t = _tables(spark, source, "prop", "mon_prod")
+    return offsets.offset_wells(t["prop"], t["mon_prod"])
 
 
 def decline_curve_fit(spark: SparkSession, source: str) -> DataFrame:

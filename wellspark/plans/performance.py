@@ -7,7 +7,7 @@ by lateral length, accumulated and sampled at the milestone months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import vintage_year
@@ -60,16 +60,26 @@ def cumulative_volumes(mon_prod: DataFrame, skip_nulls: bool = False) -> DataFra
     return scanned.select("Aries_Prop_Num", "MONTHS", "CUMGAS_MCF", "CUMOIL_BBL")
 
 
+def _first_months(rows: DataFrame, key: str, skip_nulls: bool, *more: Column) -> DataFrame:
+    """Cumulative gas (MMcf) and oil (MBO) at each milestone per ``key``, with further aggregates.
+
+    Only the rows up to the last milestone are needed. Every task picks those of
+    its own rows before the exchange, so a well sends at most that many per task.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in MONTH_ORDER]))
+    early = rows.withColumn("MONTHS", place).where(F.col("MONTHS") <= max(MILESTONES))
+
+    def at(volume: str, n: int) -> Column:
+        known = F.count(F.when(F.col("MONTHS") <= n, F.col(volume)))
+        enough = (F.max("MONTHS") >= n) & ((known > 0) if skip_nulls else (known == n))
+        return F.when(enough, F.sum(F.when(F.col("MONTHS") <= n, F.col(volume))) / 1000.0)
+
+    return early.groupBy(key).agg(*[at(_TOTALS[total], n).alias(out) for out, (total, n) in _milestone_spec().items()], *more)
+
+
 def milestone_volumes(mon_prod: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Each well's cumulative gas (MMcf) and oil (MBO) at months 3, 6 and 12."""
-    spec = _milestone_spec()
-    scanned = ordered_scan(
-        mon_prod.select(*MONTHLY_COLUMNS), "Aries_Prop_Num", MONTH_ORDER,
-        totals=_TOTALS, skip_nulls=skip_nulls, at_index=spec,
-    )
-    return scanned.groupBy("Aries_Prop_Num").agg(
-        *[(F.max(c) / F.lit(1000.0)).alias(c) for c in spec]
-    )
+    return _first_months(mon_prod.select(*MONTHLY_COLUMNS), "Aries_Prop_Num", skip_nulls)
 
 
 def well_performance(prop: DataFrame, mon_prod: DataFrame, skip_nulls: bool = False) -> DataFrame:
@@ -103,13 +113,13 @@ def type_curve_by_vintage(performance: DataFrame) -> DataFrame:
     )
 
 
-def well_milestones(performance: DataFrame) -> DataFrame:
-    """One row per well of the performance table with its region, vintage and 12-month totals."""
-    return performance.groupBy("PROPNUM").agg(
-        F.first("TYPE_CURVE_REGION", ignorenulls=True).alias("TYPE_CURVE_REGION"),
-        F.first("VINTAGE", ignorenulls=True).alias("VINTAGE"),
-        F.max("CUMGAS_12MMCF").alias("CUMGAS_12MMCF"),
-        F.max("CUMOIL_12MBO").alias("CUMOIL_12MBO"),
+def well_milestones(prop: DataFrame, mon_prod: DataFrame) -> DataFrame:
+    """One row per producing well with its region, vintage and cumulative volumes at the milestones."""
+    rows = join_wells(mon_prod.select(*MONTHLY_COLUMNS), prop, ("PROPNUM", "TYPE_CURVE_REGION", "FIRST_PROD"))
+    vintage = vintage_year("FIRST_PROD", prop.schema["FIRST_PROD"].dataType)
+    return _first_months(
+        rows, "PROPNUM", False,
+        F.first("TYPE_CURVE_REGION", ignorenulls=True).alias("TYPE_CURVE_REGION"), F.first(vintage, ignorenulls=True).alias("VINTAGE"),
     )
 
 
@@ -133,9 +143,9 @@ def top_k_per_group(df: DataFrame, group: str, order, k: int, spread_key: str, b
     )
 
 
-def top_wells_by_region(performance: DataFrame, k: int = 10) -> DataFrame:
+def top_wells_by_region(milestones: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` wells with the largest 12-month cumulative gas in each peer region."""
-    wells = well_milestones(performance).where(
+    wells = milestones.where(
         F.col("TYPE_CURVE_REGION").isNotNull() & F.col("CUMGAS_12MMCF").isNotNull()
     )
     ranked = top_k_per_group(
@@ -144,13 +154,13 @@ def top_wells_by_region(performance: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("TYPE_CURVE_REGION", "rank", "PROPNUM", "CUMGAS_12MMCF", "CUMOIL_12MBO")
 
 
-def type_curve_percentiles(performance: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def type_curve_percentiles(milestones: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """P10, P50 and P90 of 12-month cumulative gas per peer region and vintage.
 
     ``percentile_approx`` is a mergeable sketch, so each task summarises its
     wells before anything is shuffled; the answers are values of the group.
     """
-    wells = well_milestones(performance).where(F.col("CUMGAS_12MMCF").isNotNull())
+    wells = milestones.where(F.col("CUMGAS_12MMCF").isNotNull())
     return wells.groupBy("TYPE_CURVE_REGION", "VINTAGE").agg(
         F.count(F.lit(1)).alias("wells"),
         F.percentile_approx("CUMGAS_12MMCF", [0.1, 0.5, 0.9], accuracy).alias("__p"),
