@@ -1,11 +1,14 @@
 """Jobs with approximate or fitted answers, checked against exact brute force."""
 
+import random
+import statistics
 import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from wellspark.plans.surveillance import VOLUMES, usual_volumes
 from wellspark import jobs
 from wellspark.plans import performance, reports
 from wellspark.sources.tables import load_tables
@@ -97,3 +100,14 @@ def test_decline_fit_matches_least_squares(spark):
         assert math.isclose(r["annual_effective_decline"], 1 - math.exp(12 * slope), rel_tol=1e-9, abs_tol=1e-12)
     assert math.isclose(got["CLEAN"]["decline_per_month"], 0.05, rel_tol=1e-9)
     assert math.isclose(got["CLEAN"]["r_squared"], 1.0, rel_tol=1e-9)
+
+
+def test_usual_volumes_are_exact_medians(spark):
+    # Made-up volumes: a large well, ties, an even and a single count.
+    r = random.Random(4)
+    volumes = {"large": [r.lognormvariate(3, 1) for _ in range(30_001)], "ties": [5.0] * 700 + [7.0] * 700, "even": [1.0, 2.0, 4.0, -8.0], "one": [3.0, 0.0, None]}
+    volumes[None] = [9.0, float("nan"), 1.0]
+    rows = [(well, v, None, None, None) for well, values in volumes.items() for v in values]
+    daily = spark.createDataFrame(rows, "Aries_Prop_Num string, " + ", ".join(f"{c} double" for c in VOLUMES))
+    got = {x.Aries_Prop_Num: x.usual_volume for x in usual_volumes(daily).collect()}
+    assert got == {well: statistics.median(abs(v) for v in values if v and v == v) for well, values in volumes.items()}

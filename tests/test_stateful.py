@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff_rows
 from wellspark import jobs
 from wellspark.plans.performance import well_performance
+from wellspark.sources import keyed
 from wellspark.sources.snapshot import read_snapshot, snapshot_tables
 from wellspark.sources.tables import load_tables, read_table
 from wellspark.streaming import refresh, rollups
@@ -38,6 +39,29 @@ def test_monthly_volumes_stream_resumes_exactly(spark, small):
     assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in expected])
 
 
+def _stored_files(folder):
+    return {os.path.join(path, f) for path, _, files in os.walk(os.path.join(folder, "data")) for f in files if f.endswith(".parquet")}
+
+
+def test_stream_storage_follows_the_months_not_the_batches(spark, small):
+    work = tempfile.mkdtemp(prefix="stream-")
+    daily = read_table(spark, small, "daily")
+    incoming, out = os.path.join(work, "incoming"), os.path.join(work, "table")
+    for copy in range(6):
+        daily.coalesce(1).write.parquet(os.path.join(incoming, str(copy)))
+    query = rollups.start_monthly_volumes_stream(
+        spark, incoming + "/*", daily.schema, out, os.path.join(work, "checkpoint"), files_per_batch=1)
+    query.awaitTermination()
+    # Six batches touch the same months: the last version and the one before it stay.
+    last = refresh.latest_commit(spark, out)
+    assert last[0] == 6
+    live = keyed.bucket_folders(spark, out, last[1])
+    versions = {f.split("/data/")[1].split("/")[0] for f in _stored_files(out)}
+    assert len(versions) == 2 and len(_stored_files(out)) <= 2 * (len(live) + 8)
+    got = rollups.monthly_volumes_table(spark, out)
+    assert got.count() == jobs.monthly_volumes(spark, small).count()
+
+
 def test_gas_quality_stream_equals_batch(spark, small):
     state = tempfile.mkdtemp(prefix="gas-stream-")
     got = jobs.gas_quality_stream(spark, small, state).collect()
@@ -59,9 +83,12 @@ def test_refresh_replaces_only_changed_wells(spark, small):
     extra = spark.createDataFrame([(well, None, 1.0, 2.0)], t["mon_prod"].schema).withColumn(
         "Prod_Dt", F.to_date(F.lit("2030-01-31")))
     grown = t["mon_prod"].unionByName(extra)
+    before = _stored_files(table)
     updated = refresh.refresh_well_performance(spark, t["prop"], grown, table).collect()
     expected = well_performance(t["prop"], grown).collect()
     assert not diff_rows([tuple(r) for r in updated], [tuple(r) for r in expected])
+    rewritten = {os.path.basename(os.path.dirname(f)) for f in _stored_files(table) - before}
+    assert len(rewritten) == 1
 
 
 def test_snapshot_round_trip_and_replace(spark, small):

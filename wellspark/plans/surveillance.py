@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wellspark.operators.columns import PLAN_SCENARIOS
 from wellspark.operators.joins import keyed_join
-from wellspark.operators.sequence import ordered_scan
 from wellspark.plans.performance import decline_curve_fit
 
 PRODUCED = ("Vol_Gas_Prod_Mcf", "Vol_Oil_Prod_Bbl")
@@ -65,24 +64,33 @@ def production_downtime(daily: DataFrame) -> DataFrame:
     )
 
 
+#: Share of a well's values, to either side of its middle, that is looked at exactly.
+MIDDLE = 0.0005
+
+
 def usual_volumes(daily: DataFrame) -> DataFrame:
     """``(Aries_Prop_Num, measure, usual_volume)``: exact median size of a well's volumes that are not zero.
 
-    Values are numbered in order by a scan that splits a large well over tasks,
-    and the middle one or two are read off.
+    Approximate percentiles, which every task makes for its own rows, give a narrow
+    band around the middle. Values below it are only counted, and only those within
+    it are put in order, equal ones as one.
     """
+    series = ("Aries_Prop_Num", "measure")
     size = F.abs("volume")
     sizes = (
-        _by_measure(daily.select("Aries_Prop_Num", *VOLUMES))
-        .where((size > 0) & ~F.isnan("volume"))
-        .select("Aries_Prop_Num", "measure", size.alias("size"), F.concat_ws(":", "measure", "Aries_Prop_Num").alias("series"))
-    )
-    counts = sizes.groupBy("series").agg(F.count("*").alias("known"))
-    ranked = keyed_join(ordered_scan(sizes, "series", ["size"], index="place"), counts, [("series", "series")], "inner")
-    return (
-        ranked.where("place between floor((known + 1) / 2) and floor((known + 2) / 2)")
-        .groupBy("Aries_Prop_Num", "measure").agg(F.avg("size").alias("usual_volume"))
+        _by_measure(daily.select("Aries_Prop_Num", *VOLUMES)).where((size > 0) & ~F.isnan("volume")).select(*series, size.alias("size"))
     )
+    # The error of a percentile is a rank in 1 / accuracy, a quarter of the band's half.
+    band = F.percentile_approx("size", [0.5 - MIDDLE, 0.5 + MIDDLE], round(4 / MIDDLE))
+    bands = sizes.groupBy(*series).agg(F.count("*").alias("known"), band.alias("band"))
+    placed = keyed_join(sizes, bands, [(c, c) for c in series], "inner").where(F.col("size") <= F.col("band")[1])
+    value = F.when(F.col("size") >= F.col("band")[0], F.col("size"))
+    counts = placed.groupBy(*series, "known", value.alias("size")).agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(*series).orderBy(F.col("size").asc_nulls_first()))
+    low, high = F.floor((F.col("known") + 1) / 2), F.floor((F.col("known") + 2) / 2)
+    before = F.col("upto") - F.col("rows")
+    middle = [F.max(F.when((before < place) & (F.col("upto") >= place), F.col("size"))) for place in (low, high)]
+    return counts.withColumn("upto", upto).groupBy(*series).agg(((middle[0] + middle[1]) / 2).alias("usual_volume"))
 
 
 def _by_measure(daily: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Cumulatives and milestones of a well depend on all of its months, so a well
 is recomputed whole whenever any of its inputs changed. Each completed run
 records a fingerprint per well: the row count and an order-free sum of row
 hashes of its monthly rows, plus a hash of its master row. The next run
-compares fingerprints, recomputes only the changed wells, and writes a new
-version of the table (unchanged wells copied, changed wells replaced) that
-becomes current when its commit record is written. A run that stops before
+compares fingerprints, recomputes only the changed wells, and rewrites the hash
+buckets that hold them as a new version of the table, which becomes current when
+its commit record is written. A run that stops before
 that leaves the previous version current, so starting again ends with the
 same table, no well missing or doubled.
 """
@@ -22,11 +22,17 @@ from wellspark.plans.performance import (
     PERFORMANCE_WELL_COLUMNS,
     well_performance,
 )
+from wellspark.sources.keyed import read_keyed, write_keyed
 from wellspark.sources.storage import begin_version, commit, latest_commit, part_path
 
-DATA = "data"
 FINGERPRINTS = "fingerprints"
 
+#: Types of the columns that are not double precision numbers.
+_TYPES = {"Prod_Dt": "date", "prod": "long", "MONTHS": "long"} | dict.fromkeys(
+    ("API", "PROPNUM", "LEASE", "TYPE_CURVE_REGION", "TYPE_CURVE_SUBREGION", "FIRST_PROD", "RSV_CAT", "ZONE", "REGION9", "VINTAGE"), "string"
+)
+PERFORMANCE_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'double')}" for c in PERFORMANCE_COLUMNS)
+
 
 def _row_hash(columns) -> Column:
     """Hash of a row; the null flags tell apart rows whose values moved between columns."""
@@ -61,22 +67,16 @@ def refresh_well_performance(spark: SparkSession, prop: DataFrame, mon_prod: Dat
     previous = None if last is None else spark.read.parquet(part_path(table, FINGERPRINTS, last[1]))
     current = fingerprints(prop, mon_prod)
     changed = _changed_wells(current, previous).cache()
-    if last is not None and changed.isEmpty():
-        changed.unpersist()
-        return spark.read.parquet(part_path(table, DATA, last[1]))
-
-    version, tag = begin_version(spark, table)
-    monthly = mon_prod.join(changed, mon_prod["Aries_Prop_Num"] == changed["PROPNUM"], "left_semi")
-    masters = prop.join(changed, "PROPNUM", "left_semi")
-    fresh = well_performance(masters, monthly)
-    if last is not None:
-        kept = spark.read.parquet(part_path(table, DATA, last[1])).join(changed, "PROPNUM", "left_anti")
-        fresh = kept.unionByName(fresh)
-    fresh.select(*PERFORMANCE_COLUMNS).write.parquet(part_path(table, DATA, tag))
-    current.write.parquet(part_path(table, FINGERPRINTS, tag))
-    commit(spark, table, version, tag)
+    if last is None or not changed.isEmpty():
+        version, tag = begin_version(spark, table)
+        monthly = mon_prod.join(changed, mon_prod["Aries_Prop_Num"] == changed["PROPNUM"], "left_semi")
+        masters = prop.join(changed, "PROPNUM", "left_semi")
+        fresh = well_performance(masters, monthly).select(*PERFORMANCE_COLUMNS)
+        write_keyed(table, last and last[1], tag, fresh, changed)
+        current.write.parquet(part_path(table, FINGERPRINTS, tag))
+        commit(spark, table, version, tag)
     changed.unpersist()
-    return spark.read.parquet(part_path(table, DATA, tag))
+    return read_well_performance(spark, table)
 
 
 def read_well_performance(spark: SparkSession, table: str) -> DataFrame:
@@ -84,4 +84,4 @@ def read_well_performance(spark: SparkSession, table: str) -> DataFrame:
     last = latest_commit(spark, table)
     if last is None:
         raise FileNotFoundError(f"no well performance table at {table}")
-    return spark.read.parquet(part_path(table, DATA, last[1]))
+    return read_keyed(spark, table, last[1], PERFORMANCE_SCHEMA)

@@ -3,14 +3,14 @@
 Daily volume rows and gas lab samples arrive in any order and batching, late
 rows included. A streaming aggregation keeps the running sums per key in
 Spark's checkpointed state store (no watermark, so no row is ever too late),
-and every micro-batch appends the new totals of the keys it touched to the
-output table, tagged with the batch number. The current table is the newest
-row per key.
-
-Because each appended row carries an absolute total, not an increment, a
-batch that is replayed after a failure only appends the same totals again:
-a restart resumes from the checkpoint and neither loses nor double counts
-rows, and nothing is ever rewritten in place.
+and every micro-batch replaces the totals of the keys it touched in the output
+table, bucket by bucket.
+
+The totals are absolute, not increments, so a batch that is replayed after a
+failure only writes the same totals again: a restart resumes from the checkpoint
+and neither loses nor double counts rows. A batch becomes visible when its
+version is committed. Buckets that a run wrote and has since replaced twice are
+deleted, so storage follows the number of keys, not of batches.
 """
 
 from __future__ import annotations
@@ -27,14 +27,29 @@ from wellspark.functions.dates import month_end
 from wellspark.functions.measures import gpm_to_yield
 from wellspark.operators.aggregates import gas_quality_aggregates
 from wellspark.operators.columns import GROSS_VOLUME_NAMES
+from wellspark.sources.keyed import bucket_folders, delete_folder, read_keyed, write_keyed
+from wellspark.sources.storage import begin_version, commit, latest_commit
 from wellspark.sources.tables import normalize_columns
 
-BATCH = "batch_id"
 
+def _replace_totals(output: str, keys: Sequence[str]):
+    made: set[str] = set()
+    live: list[set[str]] = [set(), set()]
 
-def _append_totals(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(output)
+        spark, totals = batch.sparkSession, batch.persist()
+        last = latest_commit(spark, output)
+        version, tag = begin_version(spark, output)
+        write_keyed(output, last and last[1], tag, totals, totals.select(*keys))
+        commit(spark, output, version, tag)
+        totals.unpersist()
+        folders = set(bucket_folders(spark, output, tag).values())
+        made.update(folder for folder in folders if f"/{tag}/" in folder)
+        # The version before stays, for those who are reading it.
+        live[:] = [live[1], folders]
+        for folder in made - live[0] - live[1]:
+            delete_folder(spark, folder)
+            made.remove(folder)
 
     return write
 
@@ -47,11 +62,12 @@ def start_rollup(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a keyed streaming aggregation whose totals are appended to ``output``."""
+    """Start a keyed streaming aggregation that keeps its totals in the table ``output``."""
     agg = stream.groupBy(*keys).agg(*aggs)
+    names = agg.columns[: len(keys)]
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_append_totals(output))
+        .foreachBatch(_replace_totals(output, names))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,11 +75,9 @@ def start_rollup(
 
 
 def current_totals(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest appended row of every key (given with its type) in a roll-up's output, which may be empty."""
-    table = spark.read.schema(", ".join([*keys, *[f"{v} double" for v in values], f"{BATCH} long"])).parquet(output)
-    names = [key.split()[0] for key in keys]
-    latest = table.groupBy(*names).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
-    return latest.select(*names, *[F.col(f"__v.{v}").alias(v) for v in values])
+    """The rows of a roll-up's output, which may be empty; keys are given with their types."""
+    last = latest_commit(spark, output)
+    return read_keyed(spark, output, last and last[1], ", ".join([*keys, *[f"{v} double" for v in values]]))
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
