@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from wellspark.llm import language_id, ngram_scores, repeated_strings
+from wellspark.llm import decontamination, language_id, ngram_scores, repeated_strings
 from wellspark.llm.chat_format import format_conversations, read_turns, unescape
 from wellspark.llm.decontamination import find_questions
 from wellspark.llm.packing import Limits, Packer
@@ -184,6 +184,19 @@ def test_quality_counts_and_outliers(spark):
     assert (got[900].n_symbols, got[902].n_dup_lines, got[902].n_repeat_words, got[901].word_chars) == (600, 7, 80, 9)
 
 
+def test_large_benchmarks_take_several_passes(spark, monkeypatch):
+    r = random.Random(6)
+    words = "well rate month pump valve Tom Ann 12 7 kg pressure tank line crew report".split()
+    asked = [(i, " ".join(r.choices(words, k=r.randint(4, 16)))) for i in range(12)]
+    rows = [(i, " ".join([*r.choices(words, k=20), r.choice(asked)[1], *r.choices(words, k=20)])) for i in range(40)]
+    benchmark = spark.createDataFrame(asked, "item_id long, text string")
+    expected = sorted(map(tuple, find_questions(_docs(spark, rows), benchmark).collect()))
+    monkeypatch.setattr(decontamination, "WINDOWS_SENT", 20)
+    assert sorted(map(tuple, find_questions(_docs(spark, rows), benchmark).collect())) == expected
+    assert len({row[0] for row in expected}) == 40
+    assert find_questions(_docs(spark, rows), benchmark.limit(0)).collect() == []
+
+
 def test_questions_with_other_names_and_numbers(spark):
     question = "A farmer named Tom has 12 apples and gives 5 apples to his neighbour before walking home with the rest of them"
     benchmark = spark.createDataFrame([("q1", question), ("q2", None), ("q3", "too short")], "item_id string, text string")

@@ -15,6 +15,8 @@ column expressions and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,9 @@ UNITS = (
     " litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years"
     " cent cents dollar dollars euro euros percent degrees"
 ).split()
-#: Anchor windows up to this number (about 300 bytes each) are sent to every task.
-BROADCAST_WINDOWS = 200_000
+#: About so many windows (some 300 bytes each) are sent to every task at once; a larger
+#: benchmark takes more passes over the documents, whose words are never shuffled.
+WINDOWS_SENT = 200_000
 
 _FORMS = (
     (r"(?<![^ ])\p{N}[^ ]*", "<number>"),
@@ -107,7 +110,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id count as one document.
     """
     questions = checkpointed(question_windows(benchmark))
-    small = questions.count() <= BROADCAST_WINDOWS
+    n_shares = questions.count() // WINDOWS_SENT + 1
     spoken = _both_ways(docs.select(F.col("doc_id").alias("doc_id"), words(F.col("text")).alias("words"))).select(
         "doc_id", F.col("runs").alias("joined"), "words", F.posexplode("words").alias("at", "word")
     )
@@ -119,13 +122,16 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     start = first - F.col("place")
     # Words up to the end of the one that the question starts with; the names before it may have been joined to it.
     passed = F.when(F.col("runs") & (start >= 0), F.size(F.split(F.array_join(F.slice("words", 1, F.greatest(start, F.lit(0)) + 1), "_"), "_")))
-    hits = (
-        spoken.join(F.broadcast(questions) if small else questions, (F.lower("word") == F.col("anchor")) & (F.col("joined") == F.col("runs")))
-        .where((first >= 0) & second & alike)
-        .select(
-            "doc_id", "item_id", "runs", "needed", "place", "last", (F.coalesce(passed, start + 1) - F.col("lead")).alias("start_word"), "question", window.alias("found"), literal.alias("literal"),
+    share = F.pmod(F.xxhash64("item_id", "runs", "place"), F.lit(n_shares))
+    at_anchor = (F.lower("word") == F.col("anchor")) & (F.col("joined") == F.col("runs"))
+
+    def found_in(sent: DataFrame) -> DataFrame:
+        return spoken.join(F.broadcast(sent), at_anchor).where((first >= 0) & second & alike).select(
+            "doc_id", "item_id", "runs", "needed", "place", "last", (F.coalesce(passed, start + 1) - F.col("lead")).alias("start_word"),
+            "question", window.alias("found"), literal.alias("literal"),
         )
-    )
+
+    hits = reduce(DataFrame.union, [found_in(questions.where(share == i)) for i in range(n_shares)])
     hits = checkpointed(hits)
     found = ["doc_id", "item_id", "start_word", "runs"]
     places = hits.groupBy(*found, "place").agg(F.max("literal").alias("literal"), F.first("needed").alias("needed"))
