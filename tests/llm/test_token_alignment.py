@@ -1,5 +1,6 @@
 """Token alignment against a comparison of all pairs of tokens. All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wellspark.llm import token_alignment
+from wellspark.llm.queries import _group_digests
 from wellspark.llm.token_alignment import align_tokens, link_counts, link_sums, read_groups
 from wellspark.sources.storage import stored
 
@@ -40,7 +42,7 @@ def _tokens(text):
 def test_alignment_equals_all_pairs(spark, monkeypatch, sent):
     monkeypatch.setattr(token_alignment, "PAIRS_SENT", sent)
     r = random.Random(sent)
-    said = ["the well", " 12.5 Mcf", "\t\n", "é𝄞", "<|endoftext|>", "<s>", "Förderung", "  ", "▁", "東京", "ungen,", "\x00", " "]
+    said = ["the well", "x\u00a0 \u00a0y", "x \u00a0 y\n z", " 12.5 Mcf", "\t\n", "é𝄞", "<|endoftext|>", "<s>", "Förderung", "  ", "▁", "東京", "ungen,", "\x00", " "]
     rows = [(i, "".join(r.choices(said, k=r.randint(1, 6)))) for i in range(60)] + [(None, "no id"), (7, "again"), (7, "again"), (90, None), (91, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row": F.lit("a"), "a": F.lit(1)})
     aligned = stored(align_tokens(docs.repartition(3), *FILES))
@@ -63,6 +65,10 @@ def test_alignment_equals_all_pairs(spark, monkeypatch, sent):
         for (i, _), cut, found in zip(rows, groups, links)
     ]
     assert got == sorted(expected)
+    digests = _group_digests(aligned.toArrow().combine_chunks().to_batches()[0])
+    text = [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in cut) for cut in groups]
+    assert sorted(digests["groups_sha256"].to_pylist()) == sorted(hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text)
+    assert sorted(digests["n_groups"].to_pylist()) == sorted(map(len, groups))
     assert any(not cut for (_, text), cut in zip(rows, groups) if text)
 
 

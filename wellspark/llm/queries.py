@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from wellspark.llm.repeated_strings import remove_repeats
 from wellspark.llm.secret_scan import find_secrets
 from wellspark.llm.simhash import near_duplicates
 from wellspark.llm.text_columns import map_batches, utf8_texts
-from wellspark.llm.token_alignment import GROUPED, align_tokens, link_counts, link_sums, read_groups
+from wellspark.llm.token_alignment import GROUPED, align_tokens, link_counts, link_sums
 from wellspark.llm.token_files import read_token_files, tokenized, write_token_files
 from wellspark.llm.turn_repair import repair_conversations
 from wellspark.sources.storage import new_run_dir, stored
@@ -122,14 +124,23 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+@cache
+def _listed_ids(n: int) -> np.ndarray:
+    """Ids as text, each followed by a comma, by ``|`` and by ``;``."""
+    return np.array([f"{i}{sign}" for i in range(n) for sign in ",|;"], object)
+
+
 def _group_digests(batch: pa.RecordBatch) -> dict:
     """Sizes and a digest of the groups of aligned texts; without groups the digest is empty."""
-    rows = []
-    for columns in zip(*(batch[c].to_pylist() for c in GROUPED), strict=True):
-        groups = read_groups(*columns)
-        listed = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
-        digest = hashlib.sha256(listed.encode()).hexdigest() if groups else ""
-        rows.append((sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), digest))
+    listed, rows = _listed_ids(1 << 16), []
+    for a, b, *marks in zip(*(batch[c].to_pylist() for c in GROUPED), strict=True):
+        ids = [np.frombuffer(side, "<u2").astype(np.int64) for side in (a, b)]
+        ends = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(i)).astype(np.int64) for m, i in zip(marks, ids)]
+        # Ids of a group follow each other, first those of one vocabulary, then those of the other.
+        places = np.concatenate([2 * (np.cumsum(end) - end) + side for side, end in enumerate(ends)])
+        signs = np.concatenate([3 * i + end * (side + 1) for side, (i, end) in enumerate(zip(ids, ends))])
+        text = "".join(listed[signs[np.argsort(places, kind="stable")]].tolist())
+        rows.append((len(ids[0]), len(ids[1]), int(ends[0].sum()), hashlib.sha256(text[:-1].encode()).hexdigest() if text else ""))
     names = ("n_a", "n_b", "n_groups", "groups_sha256")
     return {"row": batch["row"], "doc_id": batch["doc_id"]} | {k: pa.array(v) for k, v in zip(names, zip(*rows, strict=True), strict=True)}
 

@@ -9,8 +9,10 @@ which token of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from wellspark.llm.text_columns import utf8_texts
 PART_BYTES = 1 << 22
 #: Pairs of ids whose counts are sent to the tasks at once.
 PAIRS_SENT = 1 << 21
+WIDE_SPACE = re.compile(r" \s|\s |^ | $")
 GROUPED = ("a", "b", "a_ends", "b_ends")
 
 
@@ -50,7 +53,7 @@ def _pieces(model: bytes):
             return bytes([int(processor.id_to_piece(i)[3:-1], 16)])
         return b"" if processor.is_control(i) else processor.id_to_piece(i).replace("▁", " ").encode()
 
-    return processor.encode, [read(i) for i in range(len(processor))]
+    return lambda words: processor.encode(words, num_threads=1), [read(i) for i in range(len(processor))]
 
 
 def common_cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
@@ -58,7 +61,7 @@ def common_cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[i
     at_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
     at_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
     common = sorted(at_a.keys() & at_b.keys())
-    return [at_a[end] for end in common], [at_b[end] for end in common]
+    return list(map(at_a.__getitem__, common)), list(map(at_b.__getitem__, common))
 
 
 def _parts(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
@@ -78,17 +81,28 @@ def _vocabularies(ranks: bytes, model: bytes) -> tuple[list[np.ndarray], str]:
     return lengths, "<u2" if max(map(len, lengths)) <= 1 << 16 else "<u4"
 
 
+def _encoded(texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> Iterator[list[int]]:
+    """Ids of every text; each distinct word is encoded once.
+
+    No sentence piece goes from a word over a space to the next one, so a text may
+    be cut at its spaces if no other white space stands beside them.
+    """
+    cut = [[text] if WIDE_SPACE.search(text) else text.split(" ") for text in texts]
+    distinct = list({word for words in cut for word in words})
+    known = dict(zip(distinct, encode(distinct)))
+    return (list(chain.from_iterable(map(known.__getitem__, words))) for words in cut)
+
+
 def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> dict[str, list[bytes]]:
     """Ids of both tokenizers for every text, and marks where groups end."""
     (encode_a, bytes_a), (encode_b, bytes_b) = _byte_pairs(ranks), _pieces(model)
     lengths, kind = _vocabularies(ranks, model)
     columns: dict[str, list[bytes]] = {name: [] for name in GROUPED}
-    for text in texts:
-        words = text.decode()
-        both = (encode_a(f" {words}"), encode_b(words)) if text else ()
-        if not all(b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
-            both = ()
-        ids = [np.array(found, kind) for found in both or ((), ())]
+    words = [text.decode() for text in texts]
+    for text, *both in zip(texts, (encode_a(f" {said}") for said in words), _encoded(words, encode_b)):
+        if not text or any(b"".join(map(tokens.__getitem__, ids)) != b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
+            both = ((), ())
+        ids = [np.array(found, kind) for found in both]
         cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
         for side, found, cut in zip("ab", ids, cuts):
             ends = np.zeros(len(found), bool)
