@@ -61,6 +61,10 @@ CASES = [
     ("suspect_daily_volumes", jobs.suspect_daily_volumes),
     ("offset_wells", jobs.offset_wells),
     ("conditional_value", jobs.conditional_value),
+    ("sales_accrual", jobs.sales_accrual),
+    ("undeveloped_well_forecast", jobs.undeveloped_well_forecast),
+    ("well_plan_gap", jobs.well_plan_gap),
+    ("clean_daily_volumes", jobs.clean_daily_volumes),
 ]
 
 

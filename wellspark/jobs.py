@@ -17,9 +17,9 @@ from wellspark.functions.dates import month_end, vintage_year
 from wellspark.functions.measures import MEASURE_COLUMNS
 from wellspark.operators import aggregates, columns, joins
 from wellspark.operators.sequence import ordered_scan
-from wellspark.plans import net_volumes, offsets, performance, recovery, reports, surveillance
+from wellspark.plans import corrections, net_volumes, offsets, performance, planning, recovery, reports, surveillance
 from wellspark.plans.options import Options
-from wellspark.sources.snapshot import snapshot_tables
+from wellspark.sources.snapshot import read_snapshot, snapshot_tables
 from wellspark.sources.storage import new_run_dir
 from wellspark.sources.tables import column_report, load_tables, name_report, read_table, table_path
 from wellspark.streaming import refresh, rollups
@@ -176,7 +176,9 @@ def per_plant_recovery(spark: SparkSession, source: str) -> DataFrame:
 
 # Net volumes --------------------------------------------------------------------------------
 
-NET_INPUTS = ("prop", "daily", "interest", "gas", "cond", "plant_rf", "fcube")
+#: What net volumes are computed from, and that with the plan they are set beside.
+VOLUME_INPUTS = ("prop", "daily", "interest", "gas", "cond", "plant_rf")
+NET_INPUTS = (*VOLUME_INPUTS, "fcube")
 
 
 def monthly_net_volumes(spark: SparkSession, source: str) -> DataFrame:
@@ -191,12 +193,12 @@ def daily_net_volumes(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_net_rows(spark: SparkSession, source: str) -> DataFrame:
     """Net volumes per well-day before the plan join."""
-    return net_volumes.daily_net_rows(_tables(spark, source, *NET_INPUTS))
+    return net_volumes.daily_net_rows(_tables(spark, source, *VOLUME_INPUTS))
 
 
 def monthly_net_rows(spark: SparkSession, source: str) -> DataFrame:
     """Net volumes per well-month before the plan join."""
-    return net_volumes.monthly_net_rows(_tables(spark, source, *NET_INPUTS))
+    return net_volumes.monthly_net_rows(_tables(spark, source, *VOLUME_INPUTS))
 
 
 def net_volume_measures(spark: SparkSession, source: str) -> DataFrame:
@@ -209,13 +211,13 @@ _FILL_OUTPUT = ("PROPNUM", "MON_END_DATE", "DAYS", *net_volumes.FILLED_COLUMNS)
 
 def fill_quality(spark: SparkSession, source: str) -> DataFrame:
     """The twelve quality columns filled within each well, next value first."""
-    t = _tables(spark, source, *NET_INPUTS)
+    t = _tables(spark, source, *VOLUME_INPUTS)
     return net_volumes.monthly_sequenced(t).select(*_FILL_OUTPUT)
 
 
 def fill_quality_table_scope(spark: SparkSession, source: str) -> DataFrame:
     """The twelve quality columns filled across the whole table, over well boundaries."""
-    t = _tables(spark, source, *NET_INPUTS)
+    t = _tables(spark, source, *VOLUME_INPUTS)
     return net_volumes.monthly_sequenced(t, Options(fill_scope="table")).select(*_FILL_OUTPUT)
 
 
@@ -443,6 +445,23 @@ def well_decline_forecast(spark: SparkSession, source: str) -> DataFrame:
     return surveillance.well_decline_forecast(t["prop"], t["mon_prod"], t["fcube"])
 
 
+def sales_accrual(spark: SparkSession, source: str) -> DataFrame:
+    """Known sales of every well-month, and those expected once late rows are in."""
+    return planning.sales_accrual(read_table(spark, source, "daily"))
+
+
+def undeveloped_well_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly gas and oil of wells without production, from their region's type curve."""
+    t = _tables(spark, source, "prop", "mon_prod")
+    return planning.undeveloped_well_forecast(t["prop"], t["mon_prod"], performance.well_performance(t["prop"], t["mon_prod"]))
+
+
+def well_plan_gap(spark: SparkSession, source: str) -> DataFrame:
+    """Each well's monthly net volumes beside its share of the node's plan."""
+    t = _tables(spark, source, *NET_INPUTS)
+    return planning.well_plan_gap(net_volumes.monthly_net_rows(t), t["fcube"])
+
+
 # Catalog, snapshots, streams and refreshes ------------------------------------------------------
 
 
@@ -473,6 +492,29 @@ def snapshot_tables_job(spark: SparkSession, source: str, target: str | None = N
     return snapshot_tables(spark, tables, target, replace=replace, best_effort=best_effort)
 
 
+def snapshot_changes(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Well-months whose net volumes changed between two saved snapshots.
+
+    Net volumes are computed from the inputs saved in each, so a difference comes
+    from the data alone, not from the version of the library that saved them.
+    """
+    saved = [{name: read_snapshot(spark, target, name) for name in VOLUME_INPUTS} for target in (old, new)]
+    return corrections.volume_changes(*[net_volumes.monthly_net_rows(tables) for tables in saved])
+
+
+def clean_daily_volumes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Save clean daily volumes and the rows of no known well; returns the clean ones.
+
+    Both are tables of the snapshot at ``target`` (a new folder by default): ``daily``,
+    for other jobs to read, and ``quarantine``, with the reason of each row.
+    """
+    t = _tables(spark, source, "prop", "daily")
+    clean, quarantine = corrections.clean_daily_volumes(t["daily"], t["prop"])
+    target = target or new_run_dir(spark, "clean-daily-volumes")
+    snapshot_tables(spark, {"daily": clean, "quarantine": quarantine}, target)
+    return read_snapshot(spark, target, "daily")
+
+
 def _stream_input(source: str, name: str) -> str:
     # A glob, so that a table stored as one file or as a folder of files both stream.
     return f"{source.rstrip('/')}/{name}.parquet*"
