@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache, reduce
 from itertools import chain
 
@@ -27,7 +27,9 @@ from wellspark.llm.text_columns import utf8_texts
 PART_BYTES = 1 << 22
 #: Pairs of ids whose counts are sent to the tasks at once.
 PAIRS_SENT = 1 << 21
-WIDE_SPACE = re.compile(r" \s|\s |^ | $")
+#: A single space between words. No piece of either tokenizer goes from a word over
+#: it to the next one, so a word behind its space has the same tokens everywhere.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 GROUPED = ("a", "b", "a_ends", "b_ends")
 
 
@@ -81,34 +83,42 @@ def _vocabularies(ranks: bytes, model: bytes) -> tuple[list[np.ndarray], str]:
     return lengths, "<u2" if max(map(len, lengths)) <= 1 << 16 else "<u4"
 
 
-def _encoded(texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> Iterator[list[int]]:
-    """Ids of every text; each distinct word is encoded once.
+def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> dict[str, list[bytes]]:
+    """Ids of both tokenizers for every text, and marks where groups end.
 
-    No sentence piece goes from a word over a space to the next one, so a text may
-    be cut at its spaces if no other white space stands beside them.
+    The distinct words are encoded and aligned one after the other, as if they were
+    one text; every text then takes the tokens of its words from there.
     """
-    cut = [[text] if WIDE_SPACE.search(text) else text.split(" ") for text in texts]
-    distinct = list({word for words in cut for word in words})
-    known = dict(zip(distinct, encode(distinct)))
-    return (list(chain.from_iterable(map(known.__getitem__, words))) for words in cut)
-
-
-def _grouped(texts: list[bytes], ranks: bytes, model: bytes) -> dict[str, list[bytes]]:
-    """Ids of both tokenizers for every text, and marks where groups end."""
     (encode_a, bytes_a), (encode_b, bytes_b) = _byte_pairs(ranks), _pieces(model)
     lengths, kind = _vocabularies(ranks, model)
-    columns: dict[str, list[bytes]] = {name: [] for name in GROUPED}
-    words = [text.decode() for text in texts]
-    for text, *both in zip(texts, (encode_a(f" {said}") for said in words), _encoded(words, encode_b)):
-        if not text or any(b"".join(map(tokens.__getitem__, ids)) != b" " + text for ids, tokens in zip(both, (bytes_a, bytes_b))):
-            both = ((), ())
-        ids = [np.array(found, kind) for found in both]
-        cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
-        for side, found, cut in zip("ab", ids, cuts):
-            ends = np.zeros(len(found), bool)
-            ends[np.array(cut, np.int64) - 1] = True
-            columns[side].append(found.tobytes())
-            columns[f"{side}_ends"].append(np.packbits(ends).tobytes())
+    cut = [BETWEEN_WORDS.split(text.decode()) for text in texts]
+    places: dict[str, int] = {}
+    which = np.array([places.setdefault(word, len(places)) for words in cut for word in words], np.int64)
+    spoken = [f" {word}" for word in places]
+    both = list(map(encode_a, spoken)), encode_b(list(places))
+    said = [
+        b"".join(map(bytes_a.__getitem__, a)) == b"".join(map(bytes_b.__getitem__, b)) == word.encode() for a, b, word in zip(*both, spoken)
+    ]
+    both = [[ids if known else [] for ids, known in zip(side, said)] for side in both]
+    ids = [np.fromiter(chain.from_iterable(side), kind) for side in both]
+    cuts = common_cuts(*(np.cumsum(length[found]).tolist() for found, length in zip(ids, lengths)))
+
+    last = np.cumsum(list(map(len, cut)))
+    unknown = np.concatenate(([0], np.cumsum(~np.array(said)[which])))[np.concatenate(([0], last))]
+    whole = (np.diff(unknown) == 0).tolist()
+    columns: dict[str, list[bytes]] = dict.fromkeys(GROUPED, [])
+    for name, side, found, ends in zip("ab", both, ids, cuts):
+        marks = np.zeros(len(found), bool)
+        marks[np.array(ends, np.int64) - 1] = True
+        sizes = np.array(list(map(len, side)))
+        upto, taken = np.cumsum(sizes)[which], sizes[which]
+        stops = np.cumsum(taken)
+        at = np.repeat(upto - stops, taken) + np.arange(stops[-1])
+        bounds = [0, *stops[last - 1].tolist()]
+        found, marks = found[at], marks[at]
+        spans = [slice(first, end) if known else slice(0) for first, end, known in zip(bounds, bounds[1:], whole)]
+        columns[name] = [found[span].tobytes() for span in spans]
+        columns[f"{name}_ends"] = [np.packbits(marks[span]).tobytes() for span in spans]
     return columns
 
 
@@ -141,7 +151,7 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            for part in _parts(batch, sizes, PART_BYTES):
+            for part in _parts(batch, sizes, PART_BYTES) if batch.num_rows else ():
                 made = {name: pa.array(values, pa.binary()) for name, values in _grouped(utf8_texts(part["text"]), ranks, model).items()}
                 yield pa.RecordBatch.from_pydict({"row": part["row"], "doc_id": part["doc_id"]} | made)
 
