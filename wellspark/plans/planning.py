@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.measures import no_nan
 from wellspark.operators.aggregates import monthly_volumes
 from wellspark.operators.joins import keyed_join
-from wellspark.plans.reports import node_plan_variance
+from wellspark.plans.reports import node_plan_variance, volume_sum
 from wellspark.sources.storage import checkpointed, stored
 
 #: Sales volumes by the name they have in the accrual.
@@ -109,7 +109,7 @@ def well_plan_gap(rows: DataFrame, fcube: DataFrame, history: int = 12) -> DataF
     have no rows in a month are listed with zero volumes.
     """
     month, well = "MON_END_DATE", ("PROPNUM", "BUDGET_NODE")
-    wells = stored(rows.groupBy(*well, month).agg(*[F.sum(c).alias(c) for c in NET_VOLUMES.values()]))
+    wells = stored(rows.groupBy(*well, month).agg(*[volume_sum(rows, c).alias(c) for c in NET_VOLUMES.values()]))
     # A month counts for itself and as history of the months after it.
     ahead = F.col("ahead")
     weighed = (
