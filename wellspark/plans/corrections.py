@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wellspark.operators.joins import keyed_join
 from wellspark.plans.planning import NET_VOLUMES
+from wellspark.plans.reports import volume_sum
 from wellspark.sources.storage import checkpointed
 
 _OUTER_SPACE = r"^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$"
@@ -52,12 +53,15 @@ def volume_changes(old: DataFrame, new: DataFrame, tolerance: float = 0.001) ->
     """Well-months whose net gas, oil or NGL differ between two sets of net-volume rows.
 
     A value that only one side knows counts as a difference. Both sides are
-    summed in one aggregation, so no join is needed and missing keys match.
+    compared in one aggregation, so no join is needed and missing keys match.
     """
     keys = ("PROPNUM", "MON_END_DATE")
     sides = {"old": old, "new": new}
-    rows = reduce(DataFrame.unionByName, [df.select(*keys, *NET_VOLUMES.values(), F.lit(side).alias("side")) for side, df in sides.items()])
-    sums = rows.groupBy(*keys).agg(
+    months = [
+        df.groupBy(*keys).agg(*[volume_sum(df, c).alias(c) for c in NET_VOLUMES.values()]).withColumn("side", F.lit(side))
+        for side, df in sides.items()
+    ]
+    sums = reduce(DataFrame.unionByName, months).groupBy(*keys).agg(
         *[F.max(F.col("side") == side).alias(f"in_{side}") for side in sides],
         *[F.sum(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{v}") for v, c in NET_VOLUMES.items() for side in sides],
     )
