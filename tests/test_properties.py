@@ -123,3 +123,18 @@ def test_a_series_with_one_value_only_stays_whole(spark, monkeypatch):
     got = ordered_scan(df, "k", ["t"], index="n", fill_up_then_down=["v"], totals={"s": "v"}).collect()
     assert sorted((r.n, r.t, r.v, r.s) for r in got if r.t) == [(1, 3, 1.0, None)]
     assert sorted(r.n for r in got) == list(range(1, 52))
+
+
+def test_rows_of_each_key_are_counted_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "KEY_ROWS", 20)
+    df = spark.range(100).select(F.when(F.col("id") % 4 > 0, "big").alias("k"), F.col("id").alias("t"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = ordered_scan(df, "k", ["t"], index="n", sizes=df.select("k").mapInPandas(counting, "k string")).collect()
+    assert read.value == 100
+    assert sorted((r.k or "", r.n) for r in rows) == [("", n) for n in range(1, 26)] + [("big", n) for n in range(1, 76)]
