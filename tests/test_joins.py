@@ -51,6 +51,15 @@ def test_plan_joins_without_broadcast_give_the_same_rows(spark, small, monkeypat
     assert _rows(jobs.join_plan_by_node(spark, small)) == expected_node
 
 
+def test_daily_rows_without_broadcast_are_the_same(spark, small, monkeypatch):
+    from wellspark import jobs
+    from wellspark.operators import joins
+
+    expected = _rows(jobs.daily_net_rows(spark, small))
+    monkeypatch.setattr(joins.checked_broadcast, "__defaults__", (0,))
+    assert _rows(jobs.daily_net_rows(spark, small)) == expected
+
+
 def test_ordered_scan_without_broadcast_gives_the_same_rows(spark, small, monkeypatch):
     from wellspark import jobs
     from wellspark.operators import sequence

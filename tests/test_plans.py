@@ -38,3 +38,11 @@ def test_daily_plan_join_expands_after_one_to_one_join(spark, small):
     plan = _plan(jobs.daily_net_volumes(spark, small))
     assert "Generate explode" in plan or "Generate " in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_daily_rows_are_shuffled_once_without_quality(spark, small):
+    # What is the same for all days of a month joins them after their only shuffle.
+    lines = _plan(jobs.daily_net_rows(spark, small)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line and "GROIL_Bbl_Sales" in below]
+    assert len(shuffled) == 1
+    assert "LATITUDE" not in shuffled[0] and "BTU" not in shuffled[0]
