@@ -105,6 +105,19 @@ def test_snapshot_round_trip_and_replace(spark, small):
     assert [r.table_name for r in replaced] == ["prop"]
 
 
+def test_snapshot_keeps_repeated_rows_small(spark):
+    folder = tempfile.mkdtemp(prefix="snap-")
+    # Made-up volumes, each beside twelve plan rows.
+    volumes = spark.range(0, 200_000, 1, 1).select((F.xxhash64("id") / 1000).alias("volume"))
+    rows = volumes.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("plan"))
+    rows.write.parquet(f"{folder}/plain", compression="snappy")
+    manifest = snapshot_tables(spark, {"result": rows}, f"{folder}/snapshot").collect()
+    size = lambda path: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(path) for f in files)
+    assert manifest[0].row_count == 2_400_000
+    assert size(f"{folder}/snapshot") < 0.75 * size(f"{folder}/plain")
+    assert read_snapshot(spark, f"{folder}/snapshot", "result").exceptAll(rows).isEmpty()
+
+
 def test_refresh_sees_a_value_move_to_another_column(spark, small):
     t = load_tables(spark, small, ["prop", "mon_prod"])
     well = t["mon_prod"].select("Aries_Prop_Num").first()[0]
